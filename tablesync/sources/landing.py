@@ -28,3 +28,20 @@ def read_if_present(spark: SparkSession, base: str, name: str) -> DataFrame | No
         return read(spark, base, name)
     except AnalysisException:
         return None
+
+
+def stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed table ``name`` read as a stream of new files.
+
+    A landing folder is streamed as is; a landing kept as a single file is
+    streamed from its folder with a file-name filter.  The schema comes from
+    the Parquet footers, so nothing is inferred from data.
+    """
+    path = table_path(base, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
