@@ -9,7 +9,9 @@ deleting anything, and a failed write leaves the previous version in place.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,13 @@ from pyspark.sql import functions as F
 REGISTER = "_published"
 
 
+def folder_name(name: str) -> str:
+    """A folder name for a table name: characters that paths or globs treat
+    specially become ``_``, and a short hash keeps distinct names apart."""
+    safe = re.sub(r"[^A-Za-z0-9._-]", "_", name)
+    return safe if safe == name else f"{safe}-{hashlib.sha1(name.encode()).hexdigest()[:8]}"
+
+
 def publish(df: DataFrame, root: str, name: str, run_id: str | None = None) -> tuple[str, int]:
     """Write ``df`` as the new version of table ``name`` under ``root``.
 
@@ -26,7 +35,7 @@ def publish(df: DataFrame, root: str, name: str, run_id: str | None = None) -> t
     """
     spark = df.sparkSession
     run_id = run_id or uuid.uuid4().hex
-    path = os.path.join(root, name, f"run={run_id}")
+    path = os.path.join(root, folder_name(name), f"run={run_id}")
     df.write.mode("errorifexists").parquet(path)
     n = spark.read.parquet(path).count()
     entry = spark.createDataFrame(

@@ -1,0 +1,205 @@
+"""A user-defined Spark source over landing folders, readable in batch and as a stream.
+
+Register it once per session with :func:`register`; then
+
+* ``spark.read.format("tablesync_landing").option("path", base).option("table", name).load()``
+  reads a landed table, one partition per Parquet row group, so reads spread
+  over the cluster;
+* ``spark.readStream.format("tablesync_landing")...`` reads files as they
+  land; the offset is the number of files taken so far, kept in the stream's
+  checkpoint;
+* ``spark.read.format("tablesync_landing").option("path", base).option("table", "_catalog").load()``
+  lists the landed tables with their keys, cursor and ingestion type.
+
+Rows cross from the Python worker as Arrow record batches.
+"""
+
+from __future__ import annotations
+
+import glob
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+
+# Landed tables: primary keys, cursor column and how a sync applies them.
+LANDING_TABLES = {
+    "export_lines": (["line_id"], "fetched_at", "append"),
+    "crm_records": (["record_id"], "fetched_at", "append"),
+    "crm_properties": (["object_type", "name"], None, "snapshot"),
+    "charge_pages": (["page_id"], "fetched_at", "append"),
+    "desk_records": (["row_id"], "fetched_at", "append"),
+    "code_records": (["row_id"], "fetched_at", "append"),
+    "places": (["search_id", "id"], "fetched_at", "snapshot"),
+    "geocodes": (["request_id", "result_index"], "fetched_at", "snapshot"),
+    "matrix_responses": (["request_id"], "fetched_at", "snapshot"),
+    "member_snapshots": (["run_id", "cohort_id", "distinct_id"], "taken_at", "snapshot"),
+    "profile_records": (["row_id"], "fetched_at", "append"),
+    "sync_params": (["param_id"], None, "snapshot"),
+}
+
+CATALOG = "_catalog"
+CATALOG_SCHEMA = "table string, primary_keys array<string>, cursor_field string, ingestion_type string"
+
+
+def _files(base: str, table: str) -> list[str]:
+    path = os.path.join(base, f"{table}.parquet")
+    if os.path.isdir(path):
+        return sorted(glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True))
+    return [path] if os.path.exists(path) else []
+
+
+def _units(files: list[str]) -> list[tuple[str, int]]:
+    import pyarrow.parquet as pq
+
+    return [(f, g) for f in files for g in range(pq.ParquetFile(f).num_row_groups)]
+
+
+class _Part(InputPartition):
+    def __init__(self, units):
+        super().__init__(units)
+        self.units = units
+
+
+def _micros(t):
+    """Arrow type with every timestamp at microsecond precision (Spark's)."""
+    import pyarrow as pa
+
+    if pa.types.is_timestamp(t):
+        return pa.timestamp("us", tz=t.tz)
+    if pa.types.is_struct(t):
+        return pa.struct([pa.field(f.name, _micros(f.type), f.nullable) for f in t])
+    if pa.types.is_list(t):
+        return pa.list_(_micros(t.value_type))
+    if pa.types.is_map(t):
+        return pa.map_(_micros(t.key_type), _micros(t.item_type))
+    return t
+
+
+def _read_units(units, columns):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    for f, g in units:
+        table = pq.ParquetFile(f).read_row_group(g, columns=columns)
+        target = pa.schema([pa.field(x.name, _micros(x.type), x.nullable) for x in table.schema])
+        if target != table.schema:
+            table = table.cast(target)
+        for batch in table.to_batches():
+            yield batch
+
+
+class LandingReader(DataSourceReader):
+    def __init__(self, options, schema):
+        self.base, self.table, self.schema = options["path"], options["table"], schema
+
+    def partitions(self):
+        if self.table == CATALOG:
+            return [_Part([])]
+        return [_Part([u]) for u in _units(_files(self.base, self.table))]
+
+    def read(self, partition):
+        if self.table == CATALOG:
+            for name, (keys, cursor, mode) in LANDING_TABLES.items():
+                if _files(self.base, name):
+                    yield (name, keys, cursor, mode)
+            return
+        yield from _read_units(partition.units, [f.name for f in self.schema.fields])
+
+
+class LandingStreamReader(DataSourceStreamReader):
+    """Streams whole files in name order; the offset counts files taken."""
+
+    def __init__(self, options, schema):
+        self.base, self.table, self.schema = options["path"], options["table"], schema
+        self.max_files = int(options.get("maxFilesPerTrigger", "0") or 0)
+        self._start = 0
+
+    def initialOffset(self):
+        return {"files": 0}
+
+    def latestOffset(self):
+        n = len(_files(self.base, self.table))
+        return {"files": n}
+
+    def partitions(self, start, end):
+        files = _files(self.base, self.table)[start["files"]:end["files"]]
+        return [_Part([u]) for u in _units(files)]
+
+    def read(self, partition):
+        yield from _read_units(partition.units, [f.name for f in self.schema.fields])
+
+    def commit(self, end):
+        pass
+
+
+class LandingSource(DataSource):
+    @classmethod
+    def name(cls):
+        return "tablesync_landing"
+
+    def schema(self):
+        table = self.options["table"]
+        if table == CATALOG:
+            return CATALOG_SCHEMA
+        import pyarrow.parquet as pq
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        files = _files(self.options["path"], table)
+        if not files:
+            raise FileNotFoundError(f"no landed table {table} under {self.options['path']}")
+        import pyarrow as pa
+
+        arrow = pq.read_schema(files[0])
+        return from_arrow_schema(pa.schema([pa.field(x.name, _micros(x.type), x.nullable) for x in arrow]))
+
+    def reader(self, schema):
+        return LandingReader(self.options, schema)
+
+    def streamReader(self, schema):
+        return LandingStreamReader(self.options, schema)
+
+
+def ship_by_value(module) -> None:
+    """Let Python workers run ``module``'s code without having it installed:
+    its functions and classes are pickled by value instead of by name."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
+
+
+def register(spark: SparkSession) -> None:
+    import sys
+
+    ship_by_value(sys.modules[__name__])
+    spark.dataSource.register(LandingSource)
+
+
+def table_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Landed tables under ``base`` with keys, cursor and ingestion type."""
+    register(spark)
+    return spark.read.format("tablesync_landing").option("path", base).option("table", CATALOG).load()
+
+
+def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
+    register(spark)
+    return spark.read.format("tablesync_landing").option("path", base).option("table", table).load()
+
+
+def catalog_with_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The catalog plus each table's row count, read through the source."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    cat = table_catalog(spark, base)
+    names = [r["table"] for r in cat.select("table").collect()]
+    if not names:
+        return cat.withColumn("rows", F.lit(0).cast("bigint"))
+    counts = reduce(DataFrame.unionByName, [
+        read_table(spark, base, n).agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(n)) for n in names])
+    return cat.join(counts, "table", "left")
+
+
+def table_catalog_at(spark, base: str) -> DataFrame:
+    return catalog_with_counts(spark, base)
