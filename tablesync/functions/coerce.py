@@ -304,11 +304,11 @@ DATE_LAYOUTS = ("yyyy-M-d", "M/d/yyyy", "d-M-yyyy", "yyyy/M/d")
 def text_as_date(t: Column) -> Column:
     """Date from text in four layouts, then the date part of ISO text."""
     t = F.trim(t)
-    tries = [F.when(t.rlike(rx), F.try_to_date(t, F.lit(fmt))) for fmt, rx in zip(
+    tries = [F.when(t.rlike(rx), F.try_to_date(t, fmt)) for fmt, rx in zip(
         DATE_LAYOUTS,
         (r"^\d{4}-\d{1,2}-\d{1,2}$", r"^\d{1,2}/\d{1,2}/\d{4}$", r"^\d{1,2}-\d{1,2}-\d{4}$", r"^\d{4}/\d{1,2}/\d{1,2}$"),
     )]
-    iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]"), F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")))
+    iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]"), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
     return F.coalesce(*tries, iso)
 
 

@@ -1,0 +1,34 @@
+"""The user-defined landing source and response-envelope unwrapping."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from tablesync.sources import connector, pages
+
+
+def test_source_reads_what_parquet_reads(spark, sf001):
+    got = connector.read_table(spark, sf001, "places")
+    want = spark.read.parquet(os.path.join(sf001, "places.parquet"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_catalog_lists_landed_tables(spark, sf001):
+    cat = {r.table: r for r in connector.table_catalog(spark, sf001).collect()}
+    assert cat["export_lines"].primary_keys == ["line_id"]
+    assert cat["places"].ingestion_type == "snapshot"
+
+
+def test_unwrap_classifies_pages(spark):
+    # Response bodies made up for the test: a good page, an empty page, an
+    # HTML error, a truncated body and an envelope without data.
+    rows = [(1, 200, '{"object":"list","has_more":true,"data":[{"id":"a"},{"id":"b"}]}'),
+            (2, 200, '{"object":"list","has_more":false,"data":[]}'),
+            (3, 500, '<html>oops</html>'),
+            (4, 200, '{"object":"list","data":[{"id":"c"'),
+            (5, 200, '{"error":{"message":"rate limited"}}')]
+    df = spark.createDataFrame(rows, "page_id int, http_status int, body string")
+    recs = pages.unwrap(df).collect()
+    assert [(r.page_id, r.position) for r in sorted(recs, key=lambda r: (r.page_id, r.position))] == [(1, 0), (1, 1)]
+    bad = {r.page_id: r.reason for r in pages.rejected_pages(df, "page_id").collect()}
+    assert bad == {3: "http_500", 4: "unparseable", 5: "no_data"}
