@@ -24,6 +24,10 @@ def _text(name, prefix="_"):
     return C.json_text(*C.leaf(name, prefix))
 
 
+def _text_sql(name, prefix="_"):
+    return C.json_text_sql(*C.leaf(name, prefix))
+
+
 def issue_rows(code: DataFrame) -> DataFrame:
     """Issue and pull-request versions: every landing row whose payload is a
     JSON object, typed; ``id`` is NULL unless the payload id is an integer."""
@@ -33,19 +37,18 @@ def issue_rows(code: DataFrame) -> DataFrame:
               "pull_request": "pull_request"}
     p = parse_payload(code.filter(F.col("endpoint").isin("issues", "pulls")), leaves)
     p = p.filter(F.col("_obj__k") == "object")
-    labels = F.try_variant_get(F.col("_labels"), "$", "array<variant>")
     return p.select(
         "row_id", "owner", "repo", "fetched_at",
         F.when(F.col("_id__k") == "integer", F.try_variant_get(F.col("_id"), "$", "bigint")).alias("id"),
         C.as_integer_only(*C.leaf("number", "_")).alias("number"),
         _text("title").alias("title"), _text("state").alias("state"), _text("user_login").alias("user_login"),
-        F.coalesce(F.transform(labels, lambda e: C.json_text(F.variant_get(e, "$.name", "variant"))),
-                   F.array().cast("array<string>")).alias("label_names"),
+        F.expr(f"coalesce(transform(try_variant_get(`_labels`, '$', 'array<variant>'), "
+               f"e -> {C.json_text_sql("variant_get(e, '$.name')")}), CAST(array() AS ARRAY<STRING>))").alias("label_names"),
         _text("milestone_title").alias("milestone_title"),
         C.as_integer_only(*C.leaf("comments", "_")).alias("comments"),
-        C.iso_timestamp(_text("created_at")).alias("created_at"),
-        C.iso_timestamp(_text("updated_at")).alias("updated_at"),
-        C.iso_timestamp(_text("closed_at")).alias("closed_at"),
+        C.iso_timestamp(_text_sql("created_at")).alias("created_at"),
+        C.iso_timestamp(_text_sql("updated_at")).alias("updated_at"),
+        C.iso_timestamp(_text_sql("closed_at")).alias("closed_at"),
         F.coalesce(F.col("_pull_request__k") == "object", F.lit(False)).alias("is_pull_request"),
     )
 
@@ -99,8 +102,8 @@ def comment_rows(code: DataFrame) -> DataFrame:
         F.when(F.col("_id__k") == "integer", F.try_variant_get(F.col("_id"), "$", "bigint")).alias("id"),
         C.as_integer_only(*C.leaf("issue_number", "_")).alias("issue_number"),
         _text("user_login").alias("user_login"), _text("body").alias("body"),
-        C.iso_timestamp(_text("created_at")).alias("created_at"),
-        C.iso_timestamp(_text("updated_at")).alias("updated_at"),
+        C.iso_timestamp(_text_sql("created_at")).alias("created_at"),
+        C.iso_timestamp(_text_sql("updated_at")).alias("updated_at"),
     )
 
 
@@ -131,9 +134,9 @@ def commit_rows(code: DataFrame) -> DataFrame:
     return p.select(
         "owner", "repo", F.try_variant_get(F.col("_sha"), "$", "string").alias("sha"),
         _text("message").alias("message"), _text("author_name").alias("author_name"),
-        _text("author_email").alias("author_email"), C.iso_timestamp(_text("author_date")).alias("author_date"),
+        _text("author_email").alias("author_email"), C.iso_timestamp(_text_sql("author_date")).alias("author_date"),
         _text("committer_name").alias("committer_name"), _text("committer_email").alias("committer_email"),
-        C.iso_timestamp(_text("committer_date")).alias("committer_date"),
+        C.iso_timestamp(_text_sql("committer_date")).alias("committer_date"),
         _text("author_login").alias("author_login"),
         "fetched_at", "row_id",
     )

@@ -29,23 +29,21 @@ def catalog_names(properties: DataFrame) -> DataFrame:
             .groupBy("object_type").agg(F.array_sort(F.collect_set("name")).alias("_names")))
 
 
-def _association_ids(assoc: Column) -> Column:
-    """Ids of one association entry in any of three shapes, in record order.
+def _association_ids_sql(variant: str, object_type: str) -> str:
+    """Ids of the record's association target, in record order.
 
-    ``{results: [{id}, ...]}``, a list of ids, or a list of objects; an entry
-    without an id gives ``''``; no associations give an empty array.
+    The entry may be ``{results: [{id}, ...]}``, a list of ids, or a list of
+    objects; an entry without an id gives ``''``; no associations give an
+    empty array, as does an object type without a target.
     """
-    results = F.coalesce(
-        F.try_variant_get(assoc, "$.results", "array<variant>"),
-        F.try_variant_get(assoc, "$", "array<variant>"),
-    )
-
-    def one(e):
-        k = C.kind(e)
-        idv = F.variant_get(e, "$.id", "variant")
-        return F.when(k == "object", F.coalesce(C.json_text(idv), F.lit(""))).otherwise(F.coalesce(C.json_text(e), F.lit("")))
-
-    return F.coalesce(F.transform(results, one), F.array().cast("array<string>"))
+    targets = ", ".join(f"'{k}', '{t}'" for k, t in ASSOCIATION_TARGET.items())
+    target = f"map({targets})[{object_type}]"
+    entry = f"try_variant_get({variant}, '$.associations', 'map<string,variant>')[{target}]"
+    results = f"coalesce(try_variant_get({entry}, '$.results', 'array<variant>'), try_variant_get({entry}, '$', 'array<variant>'))"
+    one = (f"coalesce(CASE WHEN {C.kind_sql('e')} = 'object' THEN {C.json_text_sql("variant_get(e, '$.id')")} "
+           f"ELSE {C.json_text_sql('e')} END, '')")
+    return (f"CASE WHEN {target} IS NULL THEN CAST(array() AS ARRAY<STRING>) "
+            f"ELSE coalesce(transform({results}, e -> {one}), CAST(array() AS ARRAY<STRING>)) END")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -56,15 +54,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     df = C.project_once(records, {"_v": C.parse_json(F.col("record"))})
     df = C.with_leaves(df, "_v", {"obj": "$", "id": "id", "archived": "archived", "archivedAt": "archivedAt",
                                   "updatedAt": "updatedAt", "createdAt": "createdAt"}, prefix="_")
-    idt = C.get_text(*C.leaf("id", "_")[:1], k=F.col("_id__k"))
+    idt = C.get_text(*C.leaf("id", "_"))
     reason = (F.when(F.col("_v").isNull(), "unparseable").when(F.col("_obj__k") != "object", "not_an_object")
               .when(idt.isNull() | (idt == ""), "no_id"))
     archived = F.coalesce(C.as_boolean(*C.leaf("archived", "_")), F.lit(False))
-    updated = C.iso_timestamp(C.json_text(*C.leaf("updatedAt", "_")))
-    archived_at = C.iso_timestamp(C.json_text(*C.leaf("archivedAt", "_")))
-    target = F.element_at(F.create_map(*[x for k, t in ASSOCIATION_TARGET.items() for x in (F.lit(k), F.lit(t))]), F.col("object_type"))
-    assoc = F.variant_get(F.col("_v"), "$.associations", "variant")
-    assoc_of_target = F.try_variant_get(F.try_variant_get(assoc, "$", "map<string,variant>")[target], "$", "variant")
+    updated = C.iso_timestamp(C.json_text_sql(*C.leaf("updatedAt", "_")))
+    archived_at = C.iso_timestamp(C.json_text_sql(*C.leaf("archivedAt", "_")))
     raw_props = F.from_json(C.strip_space(F.col("record")), "struct<properties: map<string,string>>")["properties"]
     return df.select(
         "record_id", "object_type", "from_archive", "fetched_at",
@@ -73,10 +68,10 @@ def parse_records(records: DataFrame) -> DataFrame:
         archived.alias("is_delete"),
         F.when(archived, F.coalesce(archived_at, updated)).otherwise(updated).alias("seq"),
         archived_at.alias("archived_at"),
-        C.iso_timestamp(C.json_text(*C.leaf("createdAt", "_"))).alias("created_at"),
+        C.iso_timestamp(C.json_text_sql(*C.leaf("createdAt", "_"))).alias("created_at"),
         updated.alias("updated_at"),
         raw_props.alias("_raw_props"),
-        F.when(target.isNull(), F.array().cast("array<string>")).otherwise(_association_ids(assoc_of_target)).alias("associated_ids"),
+        F.expr(_association_ids_sql("_v", "object_type")).alias("associated_ids"),
     )
 
 
@@ -131,14 +126,14 @@ def typed_properties(current: DataFrame, properties: DataFrame, object_type: str
     rows = current.filter(F.col("object_type") == object_type)
     cols, checks = [F.col("id")], []
     for r in cat:
-        raw = F.col("properties")[r["name"]]
+        raw = "properties['" + r["name"].replace("'", "\\'") + "']"
         if r["type"] == "bool":
             cols.append(C.text_as_boolean(raw).alias(r["name"]))
         elif r["type"] == "number":
             cols.append(C.truncate_decimal_text(raw).alias(r["name"]))
             checks.append(r["name"])
         else:
-            cols.append(raw.alias(r["name"]))
+            cols.append(F.expr(raw).alias(r["name"]))
     typed = rows.select(*cols, "properties")
     rejects = None
     for name in checks:
@@ -164,7 +159,7 @@ def deal_stage_totals(current: DataFrame) -> DataFrame:
     """Count and whole-number amount total of current deals per stage."""
     deals = current.filter(F.col("object_type") == "deals").select(
         F.col("properties")["dealstage"].alias("dealstage"),
-        C.truncate_decimal_text(F.col("properties")["amount"]).alias("amount"))
+        C.truncate_decimal_text("properties['amount']").alias("amount"))
     return deals.groupBy("dealstage").agg(
         F.count(F.lit(1)).alias("deals"), F.count("amount").alias("with_amount"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("total_amount"))

@@ -30,24 +30,24 @@ def _text(name):
     return C.json_text(*C.leaf(name, "_"))
 
 
-def _tags(v: Column, k: Column) -> Column:
+def _text_sql(name, prefix="_"):
+    return C.json_text_sql(*C.leaf(name, prefix))
+
+
+def _tags(v: str, k: str) -> Column:
     """A list stays a list in order; a lone string becomes a one-element list."""
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    return (F.when(k == "array", F.transform(arr, lambda e: C.json_text(e)))
-            .when(k == "string", F.array(F.try_variant_get(v, "$", "string"))))
+    return F.expr(f"CASE WHEN {k} = 'array' THEN transform(try_variant_get({v}, '$', 'array<variant>'), e -> {C.json_text_sql('e')}) "
+                  f"WHEN {k} = 'string' THEN array(try_variant_get({v}, '$', 'string')) END")
 
 
-def _custom_fields(v: Column, k: Column) -> Column:
+def _custom_fields(v: str, k: str) -> Column:
     """``custom_fields`` as a map from field id (decimal text) to value text;
     a repeated id keeps its last value."""
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    entries = F.transform(arr, lambda e: F.struct(
-        C.json_text(F.variant_get(e, "$.id", "variant")).alias("k"),
-        C.json_text(F.variant_get(e, "$.value", "variant")).alias("v")))
-    entries = F.filter(entries, lambda e: e["k"].isNotNull())
-    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-                                                      lambda x: x["k"] == e["k"]))
-    return F.when(k == "array", F.map_from_entries(last))
+    ents = (f"filter(transform(try_variant_get({v}, '$', 'array<variant>'), e -> named_struct("
+            f"'k', {C.json_text_sql("variant_get(e, '$.id')")}, 'v', {C.json_text_sql("variant_get(e, '$.value')")})), "
+            f"e -> e.k IS NOT NULL)")
+    last = f"filter({ents}, (e, i) -> NOT exists(slice({ents}, i + 2, greatest(size({ents}), 1)), x -> x.k = e.k))"
+    return F.expr(f"CASE WHEN {k} = 'array' THEN map_from_entries({last}) END")
 
 
 def ticket_versions(desk: DataFrame) -> DataFrame:
@@ -58,8 +58,8 @@ def ticket_versions(desk: DataFrame) -> DataFrame:
     out = t.select(
         "row_id", "fetched_at",
         F.when(F.col("_obj__k") == "object", C.as_integer_only(*C.leaf("id", "_"))).alias("id"),
-        C.iso_timestamp(_text("created_at")).alias("created_at"),
-        C.iso_timestamp(_text("updated_at")).alias("updated_at"),
+        C.iso_timestamp(_text_sql("created_at")).alias("created_at"),
+        C.iso_timestamp(_text_sql("updated_at")).alias("updated_at"),
         _text("status").alias("status"), _text("priority").alias("priority"), _text("subject").alias("subject"),
         *[C.as_integer_only(*C.leaf(c, "_")).alias(c) for c in ("requester_id", "assignee_id", "organization_id", "group_id")],
         _tags(*C.leaf("tags", "_")).alias("tags"),
@@ -92,14 +92,14 @@ def audit_children(desk: DataFrame, kind: str) -> DataFrame:
                       {"id": "id", "ticket_id": "ticket_id", "timestamp": "timestamp", "created_at": "created_at",
                        "child_events": "child_events"})
     a = a.filter(F.col("_obj__k") == "object")
-    kids = F.try_variant_get(F.col("_child_events"), "$", "array<variant>")
     a = a.select(
         "row_id",
         C.as_integer_only(*C.leaf("id", "_")).alias("audit_id"),
         C.as_integer_only(*C.leaf("ticket_id", "_")).alias("ticket_id"),
         C.epoch_number_to_ts(*C.leaf("timestamp", "_")).alias("parent_time"),
-        C.iso_timestamp(_text("created_at")).alias("parent_created_at"),
-        F.explode(F.filter(kids, lambda e: C.get_text(F.variant_get(e, "$.event_type", "variant")) == kind)).alias("_c"),
+        C.iso_timestamp(_text_sql("created_at")).alias("parent_created_at"),
+        F.explode(F.expr(f"filter(try_variant_get(`_child_events`, '$', 'array<variant>'), "
+                         f"e -> {C.get_text_sql("variant_get(e, '$.event_type')")} = '{kind}')")).alias("_c"),
     )
     return a
 
@@ -112,10 +112,10 @@ def current_comments(desk: DataFrame) -> DataFrame:
                                 "public": "public"}, prefix="_c_")
     out = c.select(
         C.as_integer_only(*C.leaf("id", "_c_")).alias("id"), "ticket_id", "audit_id",
-        F.coalesce(C.iso_timestamp(C.json_text(*C.leaf("created_at", "_c_"))), F.col("parent_created_at")).alias("created_at"),
+        F.coalesce(C.iso_timestamp(_text_sql("created_at", "_c_")), F.col("parent_created_at")).alias("created_at"),
         C.json_text(*C.leaf("body", "_c_")).alias("body"),
         C.as_integer_only(*C.leaf("author_id", "_c_")).alias("author_id"),
-        F.when(F.col("_c_public__k") == "boolean", F.try_variant_get(F.col("_c_public"), "$", "boolean")).alias("public"),
+        C.json_boolean(*C.leaf("public", "_c_")).alias("public"),
         "parent_time", "row_id",
     )
     won = changes.latest_per_key(out.filter(F.col("id").isNotNull()), ["id"], ["parent_time", "row_id"])
@@ -141,7 +141,7 @@ def status_changes(desk: DataFrame) -> DataFrame:
 def cursor_epoch(desk: DataFrame) -> DataFrame:
     """Next offset per endpoint in whole epoch seconds; unreadable cursors count as 0."""
     p = parse_payload(desk, {"updated_at": "updated_at", "created_at": "created_at"}).filter(F.col("_obj__k") == "object")
-    cur = F.when(F.col("endpoint") == "ticket_events", C.iso_timestamp(_text("created_at"))).otherwise(C.iso_timestamp(_text("updated_at")))
+    cur = F.when(F.col("endpoint") == "ticket_events", C.iso_timestamp(_text_sql("created_at"))).otherwise(C.iso_timestamp(_text_sql("updated_at")))
     return p.groupBy("endpoint").agg(F.max(C.epoch_seconds_of(cur)).alias("next_offset"))
 
 

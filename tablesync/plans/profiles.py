@@ -34,7 +34,7 @@ def parse_profiles(records: DataFrame) -> DataFrame:
     df = C.project_once(records, {"_v": C.parse_json(F.col("record"))})
     df = C.with_leaves(df, "_v", {"obj": "$", "did": "$distinct_id", "props": "$properties",
                                   "last_seen": "$properties.$last_seen", "created": "$properties.$created"}, prefix="_")
-    did = C.get_text(F.col("_did"), k=F.col("_did__k"))
+    did = C.get_text(*C.leaf("did", "_"))
     reason = (F.when(F.col("_v").isNull(), "unparseable").when(F.col("_obj__k") != "object", "not_an_object")
               .when(did.isNull() | (did == ""), "no_distinct_id").when(F.col("_props__k") != "object", "no_properties"))
     raw = F.from_json(C.strip_space(F.col("record")), "struct<`$properties`: map<string,string>>")["$properties"]

@@ -10,7 +10,7 @@ from tablesync.functions import coerce as C
 def _one(spark, json_values, fn):
     rows = [(i, v) for i, v in enumerate(json_values)]
     df = spark.createDataFrame(rows, "i int, j string").withColumn("v", F.try_parse_json("j"))
-    out = df.select("i", fn(F.variant_get(F.col("v"), "$.x", "variant")).alias("o")).orderBy("i").collect()
+    out = df.select("i", fn("variant_get(v, '$.x', 'variant')").alias("o")).orderBy("i").collect()
     return [r.o for r in out]
 
 
@@ -66,5 +66,5 @@ def test_as_binary_sources(spark):
 
 def test_truncate_decimal_text_is_exact(spark):
     df = spark.createDataFrame([("99999999999999999.99",), ("-0.5",), ("+.9",), ("12abc",)], "t string")
-    got = [r.o for r in df.select(C.truncate_decimal_text(F.col("t")).alias("o")).collect()]
+    got = [r.o for r in df.select(C.truncate_decimal_text("t").alias("o")).collect()]
     assert got == [99999999999999999, 0, 0, None]
