@@ -196,3 +196,75 @@ def comments_of_open_issues_at(spark, base: str) -> DataFrame:
 
 def append_commits_at(spark, base: str) -> DataFrame:
     return append_commits(_code(spark, base))
+
+
+def children_of(parents: DataFrame, children: DataFrame, on: list[str], parent_id: str = "parent_id") -> DataFrame:
+    """Children of the selected parents, tagged with the parent id (an inner
+    equi-join on ``on``, so parents without children give no rows)."""
+    return children.join(parents.select(*on, F.col("id").alias(parent_id)), on)
+
+
+def expand_details(summaries: DataFrame, details: DataFrame, on: str) -> DataFrame:
+    """Swap each summary for its detail row; summaries with an empty key are
+    skipped and a missing detail is an error."""
+    s = summaries.filter(F.col(on).isNotNull() & (F.col(on).cast("string") != ""))
+    missing = s.join(details, on, "left_anti")
+    if not missing.isEmpty():
+        raise ValueError(f"summaries without a detail record on {on}")
+    return details.join(s.select(on, *[c for c in s.columns if c not in details.columns and c != on]), on)
+
+
+def pull_reviews(code: DataFrame, pull_number: int | None = None) -> DataFrame:
+    """Pull-request reviews, read as children of one pull request or of every
+    one, stamped with owner and repository; append-only, de-duplicated by
+    (owner, repo, id)."""
+    leaves = {"id": "id", "pull_number": "pull_number", "user_login": "user.login", "state": "state",
+              "body": "body", "submitted_at": "submitted_at"}
+    p = parse_payload(code.filter(F.col("endpoint") == "reviews"), leaves).filter(F.col("_obj__k") == "object")
+    reviews = p.select("owner", "repo", "row_id", "fetched_at",
+                       C.as_integer_only(*C.leaf("id", "_")).alias("id"),
+                       C.as_integer_only(*C.leaf("pull_number", "_")).alias("number"),
+                       _text("user_login").alias("user_login"), _text("state").alias("state"), _text("body").alias("body"),
+                       C.iso_timestamp(_text_sql("submitted_at")).alias("submitted_at"))
+    pulls = current_issues(code).filter(F.col("is_pull_request"))
+    if pull_number is not None:
+        pulls = pulls.filter(F.col("number") == pull_number)
+    kids = children_of(pulls, reviews, ["owner", "repo", "number"], parent_id="pull_id")
+    won = changes.latest_per_key(kids.filter(F.col("id").isNotNull()), ["owner", "repo", "id"], ["fetched_at", "row_id"])
+    return won.select("owner", "repo", "pull_id", F.col("number").alias("pull_number"), "id", "user_login", "state",
+                      "body", "submitted_at")
+
+
+SNAPSHOT_ENDPOINTS = ("repositories", "branches", "collaborators", "assignees", "organizations", "users", "teams")
+
+
+def repository_snapshots(code: DataFrame) -> DataFrame:
+    """Latest snapshot rows of repository-level listings.
+
+    Keys: ``id`` for repositories, organizations, users and teams; (owner,
+    repo, id) for collaborators and assignees; (owner, repo, name) for
+    branches.  Non-object records are skipped; team summaries are replaced by
+    their detail records (endpoint ``team_details``) where one landed.
+    """
+    leaves = {"id": "id", "name": "name", "login": "login", "slug": "slug"}
+    p = parse_payload(code.filter(F.col("endpoint").isin(*SNAPSHOT_ENDPOINTS, "team_details")), leaves)
+    p = p.filter(F.col("_obj__k") == "object").select(
+        "owner", "repo", "endpoint", "row_id", "fetched_at",
+        C.as_integer_only(*C.leaf("id", "_")).alias("id"),
+        F.coalesce(_text("name"), _text("login"), _text("slug")).alias("name"),
+        F.col("payload").alias("record"))
+    scoped = F.col("endpoint").isin("branches", "collaborators", "assignees")
+    key = F.when(F.col("endpoint") == "branches", F.concat_ws("/", "owner", "repo", "name")).when(
+        scoped, F.concat_ws("/", "owner", "repo", F.col("id").cast("string"))).otherwise(F.col("id").cast("string"))
+    details = p.filter(F.col("endpoint") == "team_details").withColumn("endpoint", F.lit("teams"))
+    rows = p.filter(F.col("endpoint") != "team_details").unionByName(details).withColumn("snapshot_key", key)
+    won = changes.latest_per_key(rows.filter(F.col("snapshot_key").isNotNull()), ["endpoint", "snapshot_key"], ["fetched_at", "row_id"])
+    return won.select("endpoint", "snapshot_key", "owner", "repo", "id", "name", "record")
+
+
+def pull_reviews_at(spark, base: str) -> DataFrame:
+    return pull_reviews(_code(spark, base))
+
+
+def repository_snapshots_at(spark, base: str) -> DataFrame:
+    return repository_snapshots(_code(spark, base))

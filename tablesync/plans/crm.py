@@ -198,3 +198,23 @@ def association_edges_at(spark, base: str) -> DataFrame:
 
 def deal_stage_totals_at(spark, base: str) -> DataFrame:
     return deal_stage_totals(current_objects_at(spark, base))
+
+
+# Object types with their own association handling; every other type in the
+# catalog is an activity or custom object.
+BUILT_IN_TYPES = ("contacts", "companies", "deals", "tickets")
+
+
+def activity_objects(records: DataFrame, properties: DataFrame) -> DataFrame:
+    """Current calls, meetings and custom objects: the object types the
+    property catalog lists beyond the built-in four, upserted by id with
+    catalogued properties and no associations."""
+    kinds = properties.filter(~F.col("object_type").isin(*BUILT_IN_TYPES)).select("object_type").distinct()
+    rows = records.join(kinds, "object_type", "left_semi")
+    ch = crm_changes(rows, properties).withColumn("associated_ids", F.array().cast("array<string>"))
+    won = changes.scd1(ch, ["object_type", "id"], "seq", tiebreak=["fetched_at", "record_id"], is_delete="is_delete")
+    return won.select("object_type", "id", "created_at", "updated_at", "properties")
+
+
+def activity_objects_at(spark, base: str) -> DataFrame:
+    return activity_objects(*_tables(spark, base))

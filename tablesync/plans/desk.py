@@ -186,3 +186,44 @@ def cursor_epoch_at(spark, base: str) -> DataFrame:
 def resolution_times_at(spark, base: str) -> DataFrame:
     d = _desk(spark, base)
     return resolution_times(current_tickets(d), ticket_history(d))
+
+
+def _records_of(desk: DataFrame, endpoints) -> DataFrame:
+    p = parse_payload(desk.filter(F.col("endpoint").isin(*endpoints)),
+                      {"id": "id", "name": "name", "updated_at": "updated_at", "created_at": "created_at"})
+    p = p.filter(F.col("_obj__k") == "object")
+    return p.select(
+        "endpoint", "row_id", "fetched_at",
+        C.as_integer_only(*C.leaf("id", "_")).alias("id"), _text("name").alias("name"),
+        C.iso_timestamp(_text_sql("created_at")).alias("created_at"),
+        C.iso_timestamp(_text_sql("updated_at")).alias("updated_at"),
+        F.col("payload").alias("record"))
+
+
+def directory(desk: DataFrame) -> DataFrame:
+    """Current helpdesk organizations and users, upserted by (endpoint, id) on
+    ``updated_at``, with the next offset per endpoint in epoch seconds."""
+    rows = _records_of(desk, ("organizations", "users"))
+    won = changes.scd1(rows, ["endpoint", "id"], "updated_at", tiebreak=["fetched_at", "row_id"])
+    offsets = won.groupBy("endpoint").agg(F.max(C.epoch_seconds_of(F.col("updated_at"))).alias("next_offset"))
+    return won.join(offsets, "endpoint", "left").select(
+        "endpoint", "id", "name", "created_at", "updated_at", "record", "next_offset")
+
+
+def help_center(desk: DataFrame) -> DataFrame:
+    """Current help-center articles, brands, groups and topics.
+
+    Page-number offsets would miss edits on pages already read, so every
+    landed page is read and the latest version per (endpoint, id) wins.
+    """
+    rows = _records_of(desk, ("articles", "brands", "groups", "topics"))
+    won = changes.scd1(rows, ["endpoint", "id"], "updated_at", tiebreak=["fetched_at", "row_id"])
+    return won.select("endpoint", "id", "name", "created_at", "updated_at", "record")
+
+
+def directory_at(spark, base: str) -> DataFrame:
+    return directory(_desk(spark, base))
+
+
+def help_center_at(spark, base: str) -> DataFrame:
+    return help_center(_desk(spark, base))
