@@ -41,7 +41,8 @@ def publish(df: DataFrame, root: str, name: str, run_id: str | None = None) -> t
     entry = spark.createDataFrame(
         [(name, path, run_id, n, dt.datetime.now(dt.timezone.utc))],
         "table_name string, path string, run_id string, row_count bigint, published_at timestamp")
-    entry.coalesce(1).write.mode("append").parquet(os.path.join(root, REGISTER))
+    # One folder per entry, so concurrent publications never share a write.
+    entry.coalesce(1).write.mode("errorifexists").parquet(os.path.join(root, REGISTER, f"entry={uuid.uuid4().hex}"))
     return path, n
 
 

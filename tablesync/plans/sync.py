@@ -23,6 +23,7 @@ jobs do.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,8 +112,12 @@ def apply_mode(rows: DataFrame, keys: list[str], sequence: str | None, mode: str
 
 
 def sync_tables(spark: SparkSession, base: str, root: str, full_refresh: bool = False,
-                param_ids: list[int] | None = None) -> DataFrame:
-    """Sync every configured target; one row per published target."""
+                param_ids: list[int] | None = None, concurrency: int = 4) -> DataFrame:
+    """Sync every configured target; one row per published target.
+
+    Targets are independent Spark jobs, so up to ``concurrency`` of them are
+    submitted at once from driver threads and share the cluster.
+    """
     p = landing.read(spark, base, "sync_params")
     if param_ids is not None:
         p = p.filter(F.col("param_id").isin(list(param_ids)))
@@ -121,15 +126,18 @@ def sync_tables(spark: SparkSession, base: str, root: str, full_refresh: bool =
     # The configuration is one row per target, so it is read on the driver.
     targets = conf.collect()
     run_id = uuid.uuid4().hex
-    out = []
-    for t in targets:
+
+    def one(t):
         src = source_rows(spark, base, t["source_table"], t["param_id"], t["options"])
         if src is None:
-            continue
+            return None
         rows, delete_flag = src
         table = apply_mode(rows, list(t["primary_keys"] or []), t["sequence_by"], t["ingestion_type"], t["scd_type"], delete_flag)
         _, n = publish(table, root, t["destination"], run_id if full_refresh else None)
-        out.append((t["param_id"], t["destination"], t["ingestion_type"], t["scd_type"], n))
+        return (t["param_id"], t["destination"], t["ingestion_type"], t["scd_type"], n)
+
+    with ThreadPoolExecutor(max_workers=max(1, int(concurrency))) as pool:
+        out = [r for r in pool.map(one, targets) if r is not None]
     return spark.createDataFrame(out, "param_id bigint, destination string, ingestion_type string, scd_type string, row_count bigint")
 
 

@@ -17,9 +17,33 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+# Landed tables whose rows are raw JSON text: parsing them is the heaviest
+# per-row work, so a coarse scan of them is spread over more tasks.
+JSON_LANDINGS = frozenset({"export_lines", "crm_records", "charge_pages", "desk_records", "code_records",
+                           "profile_records"})
+
+
+def spread(df: DataFrame, factor: int = 8) -> DataFrame:
+    """Spread a scan with fewer tasks than the cluster has cores.
+
+    A landing kept in a few large files scans as a few tasks (one per row
+    group), which leaves cores idle during CPU-heavy parsing.  Such a scan is
+    round-robin repartitioned to at most ``factor`` tasks per scan task and
+    at most the default parallelism.  A large landing already scans as many
+    tasks and is left alone.  Filters and column pruning still reach the
+    scan below the repartition.
+    """
+    spark = df.sparkSession
+    n = df.rdd.getNumPartitions()
+    target = min(spark.sparkContext.defaultParallelism, n * factor)
+    return df.repartition(target) if target > n else df
+
+
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The landed table ``name`` under ``base``."""
-    return spark.read.parquet(table_path(base, name))
+    """The landed table ``name`` under ``base`` (raw-JSON landings spread,
+    see :func:`spread`)."""
+    df = spark.read.parquet(table_path(base, name))
+    return spread(df) if name in JSON_LANDINGS else df
 
 
 def read_if_present(spark: SparkSession, base: str, name: str) -> DataFrame | None:
