@@ -89,6 +89,34 @@ def scd1(
     return won.filter(~F.col("_is_delete")).drop("_is_delete")
 
 
+def _shift(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], bucket: str | None,
+           direction: str, prefix: str) -> DataFrame:
+    """Add ``<prefix><col>``: each column's value on the previous (``lag``) or
+    next (``lead``) row of the same key in ``order``.
+
+    Without ``bucket`` this is a window per key.  With ``bucket`` (a column
+    that grows with ``order``) the window runs per key and bucket, so one key
+    with a very long history is spread over many tasks; the rows at bucket
+    edges take their neighbour from a small table of each bucket's first and
+    last row, shifted over the buckets of the key.
+    """
+    fn = F.lag if direction == "lag" else F.lead
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(order)
+        return df.select("*", *[fn(c).over(w).alias(prefix + c) for c in cols])
+    w = Window.partitionBy(*keys, bucket).orderBy(order)
+    edge = F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(
+        F.col(order).asc() if direction == "lag" else F.col(order).desc()))
+    inner = df.select("*", *[fn(c).over(w).alias(prefix + c) for c in cols], (edge == 1).alias("_edge"))
+    pick = F.max_by if direction == "lag" else F.min_by
+    ends = df.groupBy(*keys, bucket).agg(pick(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_end"))
+    over_buckets = Window.partitionBy(*keys).orderBy(bucket)
+    neighbour = ends.select(*keys, bucket, fn("_end").over(over_buckets).alias("_nb"))
+    j = inner.join(neighbour, [*keys, bucket], "left")
+    return j.select(*[c for c in inner.columns if c not in [prefix + x for x in cols] and c != "_edge"],
+                    *[F.when(F.col("_edge"), F.col("_nb")[c]).otherwise(F.col(prefix + c)).alias(prefix + c) for c in cols])
+
+
 def scd2(
     changes: DataFrame,
     keys: Sequence[str],
@@ -98,6 +126,7 @@ def scd2(
     is_delete: Column | str | None = None,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    split_by: Column | None = None,
 ) -> DataFrame:
     """Type 2: every distinct version per key with its validity interval.
 
@@ -107,6 +136,10 @@ def scd2(
     columns are equal (NULL equals NULL, maps compared as sets of entries)
     collapse into the earlier; each remaining upsert is a version whose
     interval ends at the next change of the key.
+
+    ``split_by`` (an expression of the sequence that grows with it, such as
+    its month) splits each key's history into buckets for the ordered steps,
+    so a key with a very long history does not land whole in one task.
     """
     dele = F.lit(False) if is_delete is None else (F.col(is_delete) if isinstance(is_delete, str) else is_delete)
     log = changes.withColumn("_is_delete", F.coalesce(dele, F.lit(False)))
@@ -117,21 +150,24 @@ def scd2(
 
     types = dict((f.name, f.dataType) for f in log.schema.fields)
     sig = F.struct(*[comparable(F.col(c), types[c]).alias(c) for c in tracked])
-    w = Window.partitionBy(*keys).orderBy(F.col(sequence_by))
     log = log.withColumn("_sig", F.when(~F.col("_is_delete"), sig))
-    prev_sig = F.lag("_sig").over(w)
-    prev_del = F.lag("_is_delete").over(w)
+    bucket = None
+    if split_by is not None:
+        log = log.withColumn("_bucket", split_by)
+        bucket = "_bucket"
+    marked = _shift(log, keys, sequence_by, ["_sig", "_is_delete"], bucket, "lag", "_prev")
     # An upsert starts a version unless the previous change is an upsert with
     # the same tracked values.
-    starts = (~F.col("_is_delete")) & (prev_del.isNull() | prev_del | ~prev_sig.eqNullSafe(F.col("_sig")))
-    marked = log.withColumn("_starts", starts)
+    starts = (~F.col("_is_delete")) & (F.col("_prev_is_delete").isNull() | F.col("_prev_is_delete")
+                                       | ~F.col("_prev_sig").eqNullSafe(F.col("_sig")))
     # Keep version starts and deletes; a version ends at the next kept change.
-    kept = marked.filter(F.col("_starts") | F.col("_is_delete"))
-    nxt = F.lead(F.col(sequence_by)).over(w)
-    out = kept.withColumn(valid_to, nxt).filter(F.col("_starts"))
+    kept = marked.withColumn("_starts", starts).filter(F.col("_starts") | F.col("_is_delete"))
+    kept = kept.withColumn("_seq", F.col(sequence_by))
+    out = _shift(kept, keys, sequence_by, ["_seq"], bucket, "lead", "_next").withColumnRenamed("_next_seq", valid_to)
+    out = out.filter(F.col("_starts"))
     out = out.withColumnRenamed(sequence_by, valid_from) if valid_from != sequence_by else out
     out = out.withColumn("is_current", F.col(valid_to).isNull())
-    return out.drop("_sig", "_starts", "_is_delete")
+    return out.drop("_sig", "_starts", "_is_delete", "_prev_sig", "_prev_is_delete", "_seq", "_bucket")
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], compare: Sequence[str] = ()) -> DataFrame:

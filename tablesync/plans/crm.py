@@ -101,7 +101,8 @@ def object_history(records: DataFrame, properties: DataFrame) -> DataFrame:
     """Type 2: every distinct version with its validity interval, closed by archiving."""
     ch = crm_changes(records, properties)
     hist = changes.scd2(ch, ["object_type", "id"], "seq", tracked=["properties", "associated_ids"],
-                        tiebreak=["fetched_at", "record_id"], is_delete="is_delete")
+                        tiebreak=["fetched_at", "record_id"], is_delete="is_delete",
+                        split_by=F.date_trunc("month", F.col("seq")))
     return hist.select("object_type", "id", "valid_from", "valid_to", "is_current", "properties", "associated_ids")
 
 

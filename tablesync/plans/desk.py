@@ -81,7 +81,8 @@ def current_tickets(desk: DataFrame) -> DataFrame:
 def ticket_history(desk: DataFrame) -> DataFrame:
     """Type 2 history of status, priority, assignee and group per ticket."""
     tracked = ["status", "priority", "assignee_id", "group_id"]
-    hist = changes.scd2(ticket_versions(desk), ["id"], "updated_at", tracked=tracked, tiebreak=["fetched_at", "row_id"])
+    hist = changes.scd2(ticket_versions(desk), ["id"], "updated_at", tracked=tracked, tiebreak=["fetched_at", "row_id"],
+                        split_by=F.date_trunc("month", F.col("updated_at")))
     return hist.select("id", "valid_from", "valid_to", "is_current", *tracked)
 
 

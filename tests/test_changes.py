@@ -93,3 +93,17 @@ def test_snapshot_diff(spark):
     new = spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string")
     got = {(r.k, r.change) for r in changes.snapshot_diff(old, new, ["k"], compare=["v"]).collect()}
     assert got == {(1, "delete"), (2, "update"), (3, "insert")}
+
+
+def test_scd2_split_by_buckets_equals_unsplit(spark):
+    for seed in range(3):
+        rows = _feed(seed, n=120, keys=2)
+        df = spark.createDataFrame(rows, "k int, seq int, dele boolean, val string, i int").repartition(4)
+        plain = changes.scd2(df, ["k"], "seq", tracked=["val"], tiebreak=["i"], is_delete="dele")
+        split = changes.scd2(df, ["k"], "seq", tracked=["val"], tiebreak=["i"], is_delete="dele",
+                             split_by=F.floor(F.col("seq") / 3))
+        cols = ["k", "valid_from", "valid_to", "is_current", "val"]
+        a = sorted(tuple(r) for r in plain.select(*cols).collect())
+        b = sorted(tuple(r) for r in split.select(*cols).collect())
+        assert a == b
+        assert b == sorted((k, s, n, n is None, v) for k, s, n, v in _model_scd2(rows))
