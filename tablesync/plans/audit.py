@@ -97,9 +97,10 @@ def reconcile(written: DataFrame, read_back: DataFrame, mapping: dict[str, str])
     rb = read_back.select(*[F.col(p).alias(f"_rb_{w}") for w, p in mapping.items()]).distinct()
     cond = reduce(lambda a, b: a & b, [F.col(w).eqNullSafe(F.col(f"_rb_{w}")) for w in mapping])
     missing = written.join(rb, cond, "left_anti")
-    one = lambda df, name: df.agg(F.count(F.lit(1)).alias(name)).withColumn("_k", F.lit(0))
-    counts = (one(written, "written").join(one(read_back, "read_back"), "_k")
-              .join(one(missing, "missing"), "_k").drop("_k"))
+    tag = lambda df, w, r, m: df.select(F.lit(w).alias("w"), F.lit(r).alias("r"), F.lit(m).alias("m"))
+    counts = (tag(written, 1, 0, 0).unionByName(tag(read_back, 0, 1, 0)).unionByName(tag(missing, 0, 0, 1))
+              .agg(F.sum("w").cast("bigint").alias("written"), F.sum("r").cast("bigint").alias("read_back"),
+                   F.sum("m").cast("bigint").alias("missing")))
     return missing, counts
 
 
