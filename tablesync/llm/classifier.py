@@ -111,7 +111,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = (), samp
     """A model of ``labels`` (``doc_id``, ``quality``) from the texts of ``docs``.
 
     At most ``sample`` labelled documents, chosen by hash, are learned from;
-    missing labels and repeated ids don't count. Without any, scores are even.
+    missing labels and repeated ids don't count. Without any, all scores are about 0.5.
     """
     chosen = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)  # so few rows may be broadcast
