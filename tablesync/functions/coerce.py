@@ -216,7 +216,7 @@ def as_long_sql(v: str, k: str | None = None) -> str:
     toward zero, booleans 1 and 0; ``''``, exponent text and other text NULL."""
     kk = _k(v, k)
     return (f"CASE WHEN {kk} = 'integer' THEN {_get(v, 'bigint')} "
-            f"WHEN {kk} = 'decimal' THEN try_cast({_get(v, 'decimal(38,9)')} AS BIGINT) "
+            f"WHEN {kk} = 'decimal' THEN {truncate_decimal_text_sql(_get(v, 'string'))} "
             f"WHEN {kk} = 'double' THEN try_cast({_get(v, 'double')} AS BIGINT) "
             f"WHEN {kk} = 'boolean' THEN CASE WHEN {_get(v, 'boolean')} THEN 1L ELSE 0L END "
             f"WHEN {kk} = 'string' THEN {truncate_decimal_text_sql(_get(v, 'string'))} END")

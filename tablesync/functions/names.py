@@ -15,14 +15,18 @@ def slugify(text: Column) -> Column:
 def render_template(template: Column, options: Column) -> Column:
     """Fill ``{p}`` with ``options[p]`` and ``{p_slug}`` with its slug.
 
-    Placeholders whose option is absent (or NULL) stay as written.
+    Placeholders whose option is absent (or NULL) stay as written, and what an
+    option puts in is not filled again.
     """
-    entries = F.filter(F.map_entries(F.coalesce(options, F.create_map().cast("map<string,string>"))),
-                       lambda e: e["value"].isNotNull())
-
-    def fill(acc, e):
-        raw = F.concat(F.lit("{"), e["key"], F.lit("}"))
-        slug = F.concat(F.lit("{"), e["key"], F.lit("_slug}"))
-        return F.replace(F.replace(acc, slug, slugify(e["value"])), raw, e["value"])
-
-    return F.aggregate(entries, template, fill)
+    values = F.map_filter(F.coalesce(options, F.create_map().cast("map<string,string>")), lambda _, v: v.isNotNull())
+    holder = r"\{[^{}]*\}"
+    # The text before each placeholder, and the placeholders; the last text has none behind it.
+    texts, holders = F.split(template, holder), F.regexp_extract_all(template, F.lit(f"({holder})"))
+
+    def filled(p: Column) -> Column:
+        name = F.substring(p, F.lit(2), F.length(p) - 2)
+        base = F.regexp_replace(name, "_slug$", "")
+        slug = F.when(name != base, slugify(F.try_element_at(values, base)))
+        return F.coalesce(slug, F.try_element_at(values, name), p)
+
+    return F.array_join(F.zip_with(texts, F.transform(holders, filled), lambda t, h: F.concat(t, F.coalesce(h, F.lit("")))), "")

@@ -188,3 +188,13 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], compare:
         .when(~same, "update")
     )
     return j.withColumn("change", change).filter(F.col("change").isNotNull()).select(*keys, "change")
+
+
+def apply_snapshot(rows: DataFrame, keys: Sequence[str], run: str, scope: Sequence[str] = (), tiebreak: Sequence[Column | str] = ()) -> DataFrame:
+    """The table as its newest snapshot has it: per ``scope``, only the rows of
+    the greatest ``run``, one per key.  Keys that the newest snapshot lacks are gone."""
+    newest = rows.groupBy(*[F.col(c).alias(f"_{c}") for c in scope]).agg(F.max(run).alias("_newest"))
+    same = F.col(run) == F.col("_newest")
+    for c in scope:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return latest_per_key(rows.join(newest, same).select(*rows.columns), [*scope, *keys], tiebreak)

@@ -238,28 +238,42 @@ def pull_reviews(code: DataFrame, pull_number: int | None = None) -> DataFrame:
 SNAPSHOT_ENDPOINTS = ("repositories", "branches", "collaborators", "assignees", "organizations", "users", "teams")
 
 
-def repository_snapshots(code: DataFrame) -> DataFrame:
-    """Latest snapshot rows of repository-level listings.
-
-    Keys: ``id`` for repositories, organizations, users and teams; (owner,
-    repo, id) for collaborators and assignees; (owner, repo, name) for
-    branches.  Non-object records are skipped; team summaries are replaced by
-    their detail records (endpoint ``team_details``) where one landed.
+def repository_snapshots(pages: DataFrame) -> DataFrame:
+    """Repositories, branches, people and teams as their newest complete listing has them.
+
+    ``pages`` are landed list pages whose body is a JSON array, or one object.
+    A listing is one run over an endpoint for an owner, repository and parent;
+    it counts if every page up to its last one came back.  Rows that the newest
+    one lacks are gone.  Team summaries are swapped for their detail record;
+    those without a slug are skipped, and a missing detail leaves the summary's
+    ``has_detail`` false.
     """
-    leaves = {"id": "id", "name": "name", "login": "login", "slug": "slug"}
-    p = parse_payload(code.filter(F.col("endpoint").isin(*SNAPSHOT_ENDPOINTS, "team_details")), leaves)
-    p = p.filter(F.col("_obj__k") == "object").select(
-        "owner", "repo", "endpoint", "row_id", "fetched_at",
-        C.as_integer_only(*C.leaf("id", "_")).alias("id"),
-        F.coalesce(_text("name"), _text("login"), _text("slug")).alias("name"),
-        F.col("payload").alias("record"))
-    scoped = F.col("endpoint").isin("branches", "collaborators", "assignees")
-    key = F.when(F.col("endpoint") == "branches", F.concat_ws("/", "owner", "repo", "name")).when(
-        scoped, F.concat_ws("/", "owner", "repo", F.col("id").cast("string"))).otherwise(F.col("id").cast("string"))
-    details = p.filter(F.col("endpoint") == "team_details").withColumn("endpoint", F.lit("teams"))
-    rows = p.filter(F.col("endpoint") != "team_details").unionByName(details).withColumn("snapshot_key", key)
-    won = changes.latest_per_key(rows.filter(F.col("snapshot_key").isNotNull()), ["endpoint", "snapshot_key"], ["fetched_at", "row_id"])
-    return won.select("endpoint", "snapshot_key", "owner", "repo", "id", "name", "record")
+    listing = ["endpoint", "owner", "repo", "parent"]
+    good = pages.filter((F.col("source") == "code") & (F.col("http_status") == 200) & F.col("endpoint").isin(*SNAPSHOT_ENDPOINTS, "team_details"))
+    good = C.project_once(good, {"_b": F.try_parse_json(F.col("body"))}).filter("_b IS NOT NULL")
+    runs = good.groupBy(*[F.col(c).alias(f"_{c}") for c in listing], F.col("run_id").alias("_run")).agg(
+        F.max(F.when(~F.col("has_next"), F.col("page_no"))).alias("_last"), F.min("page_no").alias("_first"), F.count_distinct("page_no").alias("_n"))
+    same = F.col("run_id") == F.col("_run")
+    for c in listing:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    whole = good.join(runs.filter("_n = _last - _first + 1"), same)
+    items = F.expr("coalesce(try_variant_get(_b, '$', 'array<variant>'), array(_b))")
+    rows = whole.select(*listing, "run_id", "fetched_at", "page_id", F.posexplode(items).alias("position", "_r"))
+    rows = C.with_leaves(rows, "_r", {"obj": "$", "id": "id", "name": "name", "login": "login", "slug": "slug", "org": "organization.login"}, prefix="_")
+    rows = rows.filter(F.col("_obj__k") == "object").select(
+        *listing, "run_id", "fetched_at", "page_id", "position", C.as_integer_only(*C.leaf("id", "_")).alias("id"), _text("slug").alias("slug"),
+        F.coalesce(_text("name"), _text("login"), _text("slug")).alias("name"), F.coalesce(_text("org"), F.col("owner")).alias("organization_login"),
+        F.to_json("_r").alias("record"))
+    key = F.when(F.col("endpoint") == "branches", F.col("name")).otherwise(F.coalesce(F.col("id").cast("string"), F.col("name")))
+    rows = rows.withColumn("snapshot_key", key).filter("snapshot_key IS NOT NULL")
+    won = changes.apply_snapshot(rows, ["snapshot_key"], "run_id", listing, ["fetched_at", "page_id", "position"])
+    details = won.filter("endpoint = 'team_details'").select(F.col("owner").alias("organization_login"), F.col("parent").alias("slug"), F.col("record").alias("_detail"))
+    lists = won.filter("endpoint != 'team_details' AND (endpoint != 'teams' OR slug != '')").join(details, ["organization_login", "slug"], "left")
+    team = F.col("endpoint") == "teams"
+    return lists.select(
+        "endpoint", "owner", "repo", "snapshot_key", "id", "name", "organization_login",
+        F.when(team, F.coalesce("_detail", "record")).otherwise(F.col("record")).alias("record"),
+        F.when(team, F.col("_detail").isNotNull()).alias("has_detail"))
 
 
 def pull_reviews_at(spark, base: str) -> DataFrame:
@@ -267,4 +281,4 @@ def pull_reviews_at(spark, base: str) -> DataFrame:
 
 
 def repository_snapshots_at(spark, base: str) -> DataFrame:
-    return repository_snapshots(_code(spark, base))
+    return repository_snapshots(landing.read(spark, base, "list_pages"))

@@ -219,3 +219,27 @@ def activity_objects(records: DataFrame, properties: DataFrame) -> DataFrame:
 
 def activity_objects_at(spark, base: str) -> DataFrame:
     return activity_objects(*_tables(spark, base))
+
+
+def compacted_tombstones(records: DataFrame, properties: DataFrame, log: DataFrame) -> DataFrame:
+    """The tombstones that some reader may still need: ``object_type, id, deleted_at``.
+
+    A reader that holds an offset (kind ``reader`` of ``log``, not released)
+    still reads deletes from there on, so only older ones can go; one that has
+    read nothing yet keeps all of its type. Rebuilding the current objects
+    from the landing doesn't use tombstones, so a dropped key stays deleted.
+    """
+    last = changes.scd1(crm_changes(records, properties), ["object_type", "id"], "seq", tiebreak=["fetched_at", "record_id"],
+                        is_delete="is_delete", keep_tombstones=True)
+    dead = last.filter("is_delete").select("object_type", "id", F.col("seq").alias("deleted_at"))
+    readers = C.with_leaves(C.project_once(log.filter("kind = 'reader'"), {"_v": C.parse_json(F.col("record"))}), "_v",
+                            {"position": "position", "released": "released_at"}, prefix="_")
+    at = lambda n: C.iso_timestamp(C.json_text_sql(*C.leaf(n, "_")))
+    held = readers.select("object_type", at("position").alias("position"), at("released").alias("released")).filter("released IS NULL")
+    horizon = held.groupBy("object_type").agg(F.when(F.count("position") == F.count("*"), F.min("position")).alias("horizon"))
+    kept = dead.join(horizon, "object_type", "left").filter("horizon IS NULL OR deleted_at >= horizon")
+    return kept.select("object_type", "id", "deleted_at")
+
+
+def compacted_tombstones_at(spark, base: str) -> DataFrame:
+    return compacted_tombstones(*_tables(spark, base), landing.read(spark, base, "crm_log"))

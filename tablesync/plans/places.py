@@ -223,10 +223,11 @@ def search(current: DataFrame, queries: DataFrame, k: int = 60) -> DataFrame:
     """
     q = queries.select("param_id", F.array_distinct(tokens(F.col("text_query"))).alias("_t"))
     q = q.select("param_id", F.size("_t").alias("_need"), F.explode("_t").alias("token"))
-    words = F.concat(tokens(F.col("displayName.text")), tokens(F.col("formattedAddress")),
-                     F.flatten(F.transform(F.coalesce("types", F.array().cast("array<string>")), lambda t: tokens(t))))
+    none = F.array().cast("array<string>")
+    words = F.concat(F.coalesce(tokens(F.col("displayName.text")), none), F.coalesce(tokens(F.col("formattedAddress")), none),
+                     F.flatten(F.transform(F.coalesce("types", none), lambda t: F.coalesce(tokens(t), none))))
     p = current.select(F.col("id").alias("place_id"), F.col("userRatingCount").alias("_n"),
-                       F.explode(F.array_distinct(F.coalesce(words, F.array().cast("array<string>")))).alias("token"))
+                       F.explode(F.array_distinct(words)).alias("token"))
     hits = p.join(q, "token").groupBy("param_id", "place_id", "_n", "_need").agg(F.count(F.lit(1)).alias("_got"))
     matched = hits.filter(F.col("_got") == F.col("_need"))
     w = Window.partitionBy("param_id").orderBy(F.col("_n").desc_nulls_last(), F.col("place_id").asc())

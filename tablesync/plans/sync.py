@@ -14,15 +14,14 @@ destination name:
 * ``cdc`` / ``cdc_with_deletes``: change application of type 1 or 2 on the
   resolved keys and sequence, deletes applied where the source has them.
 
-Every run rebuilds each target from the whole landing, so a run is exact and
-repeatable; ``full_refresh`` forces a new version even when nothing changed.
+Every run rebuilds each target from the whole landing and publishes a new
+version, so a run is exact and repeatable.
 Continuous, incremental upkeep of the same tables is what the streaming
 jobs do.
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +42,28 @@ FIELD_ALIASES = {
 }
 
 
+# What decides between versions of equal sequence, per source table.
+TIEBREAKS = {
+    "places": ["fetched_at"], "geocoder": ["request_id", "result_index"], "distance_matrix": ["request_id"],
+    "issues": ["fetched_at", "row_id"], "tickets": ["fetched_at", "row_id"], "export_lines": ["processing_time_ms", "line_id"],
+    "contacts": ["fetched_at", "record_id"], "companies": ["fetched_at", "record_id"], "deals": ["fetched_at", "record_id"],
+    "charges": ["fetched_at", "page_id", "position"],
+}
+
+
+def matching_responses(matrix: DataFrame, options: dict) -> DataFrame:
+    """The newest OK response to a request with these ``mode``, ``origins`` and
+    ``destinations`` (lists separated by ``|``, each an address or its end)."""
+    found = matrix.filter(F.col("status") == "OK")
+    if "mode" in options:
+        found = found.filter(F.col("mode") == options["mode"])
+    for option, column in (("origins", "origin_addresses"), ("destinations", "destination_addresses")):
+        if option in options:
+            ends = F.array(*[F.lower(F.lit(x.strip())) for x in options[option].split("|")])
+            found = found.filter(F.forall(column, lambda a: F.exists(ends, lambda e: F.lower(a).endswith(e))))
+    return found.orderBy(F.desc("fetched_at"), F.desc("request_id")).limit(1)
+
+
 def _col(name: str) -> str:
     return FIELD_ALIASES.get(name, name)
 
@@ -59,9 +80,9 @@ def source_rows(spark: SparkSession, base: str, table: str, param_id: int, optio
         if "address" in opts:
             want = F.lower(F.trim(F.lit(opts["address"])))
             g = g.filter(F.lower(F.trim(F.col("query_address"))) == want)
-        return geocodes.flatten(g).withColumn("fetched_at", F.lit(None).cast("timestamp")), None
+        return geocodes.flatten(g, "fetched_at"), None
     if table == "distance_matrix":
-        return routes.flatten(landing.read(spark, base, "matrix_responses")), None
+        return routes.flatten(matching_responses(landing.read(spark, base, "matrix_responses"), opts)), None
     if table == "issues":
         rows = code.issue_rows(landing.read(spark, base, "code_records"))
         if "owner" in opts:
@@ -89,8 +110,9 @@ def source_rows(spark: SparkSession, base: str, table: str, param_id: int, optio
 
 
 def apply_mode(rows: DataFrame, keys: list[str], sequence: str | None, mode: str, scd_type: str | None,
-               delete_flag: str | None) -> DataFrame:
-    """Apply one target's ingestion mode to its change rows."""
+               delete_flag: str | None, tiebreak: list[str] = ()) -> DataFrame:
+    """Apply one target's ingestion mode to its change rows.  Versions of equal
+    sequence are decided by ``tiebreak``, then by a hash of the row."""
     keys = [_col(k) for k in keys or []]
     seq = _col(sequence) if sequence else None
     if mode == "append" or not keys:
@@ -107,13 +129,13 @@ def apply_mode(rows: DataFrame, keys: list[str], sequence: str | None, mode: str
     if scd_type == "SCD_TYPE_2":
         tracked = [c for c in rows.columns if c not in set(keys) | {seq, "fetched_at", "row_id", "record_id", "line_id",
                                                                     "page_id", "position", "is_delete", "seq", "_row_hash"}]
-        return changes.scd2(rows, keys, seq, tracked=tracked, tiebreak=["_row_hash"], is_delete=dele).drop("_row_hash")
-    return changes.scd1(rows, keys, seq, tiebreak=["_row_hash"], is_delete=dele).drop("_row_hash")
+        return changes.scd2(rows, keys, seq, tracked=tracked, tiebreak=[*tiebreak, "_row_hash"], is_delete=dele).drop("_row_hash")
+    return changes.scd1(rows, keys, seq, tiebreak=[*tiebreak, "_row_hash"], is_delete=dele).drop("_row_hash")
 
 
-def sync_tables(spark: SparkSession, base: str, root: str, full_refresh: bool = False,
-                param_ids: list[int] | None = None, concurrency: int = 4) -> DataFrame:
-    """Sync every configured target; one row per published target.
+def sync_tables(spark: SparkSession, base: str, root: str, param_ids: list[int] | None = None, concurrency: int = 4) -> DataFrame:
+    """Sync every configured target; one row per target.  One whose source
+    table is unknown is listed without a row count.
 
     Targets are independent Spark jobs, so up to ``concurrency`` of them are
     submitted at once from driver threads and share the cluster.
@@ -125,21 +147,21 @@ def sync_tables(spark: SparkSession, base: str, root: str, full_refresh: bool =
             .join(p.select("param_id", "source_table", "options"), "param_id").orderBy("param_id"))
     # The configuration is one row per target, so it is read on the driver.
     targets = conf.collect()
-    run_id = uuid.uuid4().hex
 
     def one(t):
         src = source_rows(spark, base, t["source_table"], t["param_id"], t["options"])
         if src is None:
-            return None
+            return (t["param_id"], t["destination"], t["ingestion_type"], t["scd_type"], None)
         rows, delete_flag = src
-        table = apply_mode(rows, list(t["primary_keys"] or []), t["sequence_by"], t["ingestion_type"], t["scd_type"], delete_flag)
-        _, n = publish(table, root, t["destination"], run_id if full_refresh else None)
+        table = apply_mode(rows, list(t["primary_keys"] or []), t["sequence_by"], t["ingestion_type"], t["scd_type"], delete_flag,
+                           TIEBREAKS.get(t["source_table"], []))
+        _, n = publish(table, root, t["destination"])
         return (t["param_id"], t["destination"], t["ingestion_type"], t["scd_type"], n)
 
     with ThreadPoolExecutor(max_workers=max(1, int(concurrency))) as pool:
-        out = [r for r in pool.map(one, targets) if r is not None]
+        out = list(pool.map(one, targets))
     return spark.createDataFrame(out, "param_id bigint, destination string, ingestion_type string, scd_type string, row_count bigint")
 
 
 def sync_tables_at(spark, base: str) -> DataFrame:
-    return sync_tables(spark, base, session.work_dir(spark, "targets"), full_refresh=True)
+    return sync_tables(spark, base, session.work_dir(spark, "targets"))

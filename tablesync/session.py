@@ -34,7 +34,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     Raises when the session names no checkpoint folder: jobs that write must
     write to storage every executor can reach.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The context's own folder is a new one in every session, so it comes second.
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
     return os.path.join(base, "tablesync", name)

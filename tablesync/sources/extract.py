@@ -25,19 +25,23 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAGE_SCHEMA = "request_id bigint, page_no int, http_status int, body string, next_token string, fetched_at timestamp"
+PAGE_SCHEMA = ("request_id bigint, page_no int, http_status int, body string, next_token string, fetched_at timestamp, "
+               "token string, attempts int")
 
 Transport = Callable[[dict, "str | None"], "tuple[int, str, str | None]"]
 
 
 def fetch_pages(requests: DataFrame, transport: Transport, partitions: int, rate_per_task: float | None = None,
-                max_pages: int = 10000) -> DataFrame:
+                attempts: int = 3, buffer_bytes: int = 8 << 20) -> DataFrame:
     """Raw pages for every request.
 
-    ``requests`` has ``request_id`` (bigint) and ``request`` (JSON text of the
-    request parameters).  A chain stops at the last page, at a non-200 page,
-    or after ``max_pages`` pages (a guard against a transport that never ends
-    its chain; the stop is visible as a last page with a next token).
+    ``requests`` has ``request_id`` (bigint), ``request`` (JSON text of the
+    request parameters) and optionally ``token``, where its chain begins.  A
+    page that fails is asked for up to ``attempts`` times and then kept with its
+    status; the chain goes on wherever the transport names the next page.  If it
+    doesn't, the request is unfinished: its last page isn't 200, and its
+    ``token`` resumes it.  A chain whose tokens repeat never ends and fails.
+    Pages leave the task whenever ``buffer_bytes`` of them have come together.
     """
     from tablesync.sources.connector import ship_by_value
     import sys
@@ -50,24 +54,34 @@ def fetch_pages(requests: DataFrame, transport: Transport, partitions: int, rate
 
         import pandas as pd
 
-        last = 0.0
+        last, out, held = 0.0, [], 0
+        names = ["request_id", "page_no", "http_status", "body", "next_token", "fetched_at", "token", "attempts"]
         for pdf in batches:
-            out = []
-            for rid, req in zip(pdf["request_id"], pdf["request"]):
+            for rid, req, token in zip(pdf["request_id"], pdf["request"], pdf["token"]):
                 params = json.loads(req) if req else {}
-                token = None
-                for page_no in range(max_pages):
-                    wait = last + gap - time.monotonic()
-                    if wait > 0:
-                        time.sleep(wait)
-                    last = time.monotonic()
-                    status, body, token = transport(params, token)
-                    out.append((int(rid), page_no, int(status), body, token, dt.datetime.now(dt.timezone.utc)))
-                    if token is None or int(status) != 200:
-                        break
-            yield pd.DataFrame(out, columns=["request_id", "page_no", "http_status", "body", "next_token", "fetched_at"])
-
-    return requests.select("request_id", "request").repartition(partitions).mapInPandas(run, PAGE_SCHEMA)
+                seen, page_no = set(), 0
+                while page_no == 0 or token is not None:
+                    if token in seen:
+                        raise RuntimeError(f"request {rid} never ends: token {token!r} came again")
+                    seen.add(token)
+                    for attempt in range(1, attempts + 1):
+                        wait = last + gap - time.monotonic()
+                        if wait > 0:
+                            time.sleep(wait)
+                        last = time.monotonic()
+                        status, body, following = transport(params, token)
+                        if int(status) == 200:
+                            break
+                    out.append((int(rid), page_no, int(status), body, following, dt.datetime.now(dt.timezone.utc), token, attempt))
+                    token, page_no, held = following, page_no + 1, held + len(body or "")
+                    if held >= buffer_bytes:
+                        yield pd.DataFrame(out, columns=names)
+                        out, held = [], 0
+        if out:
+            yield pd.DataFrame(out, columns=names)
+
+    start = F.col("token") if "token" in requests.columns else F.lit(None).cast("string")
+    return requests.select("request_id", "request", start.alias("token")).repartition(partitions).mapInPandas(run, PAGE_SCHEMA)
 
 
 class StoredPages:

@@ -8,6 +8,7 @@ columns a job uses and pushes its filters into the Parquet scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +24,20 @@ JSON_LANDINGS = frozenset({"export_lines", "crm_records", "charge_pages", "desk_
                            "profile_records"})
 
 
-def spread(df: DataFrame, factor: int = 8) -> DataFrame:
-    """Spread a scan with fewer tasks than the cluster has cores.
+# Session setting: how many tasks parse a landing.  Unset, it is one per scan task.
+PARTITIONS = "tablesync.landing.partitions"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan out to as many tasks as :data:`PARTITIONS` says.
 
     A landing kept in a few large files scans as a few tasks (one per row
-    group), which leaves cores idle during CPU-heavy parsing.  Such a scan is
-    round-robin repartitioned to at most ``factor`` tasks per scan task and
-    at most the default parallelism.  A large landing already scans as many
-    tasks and is left alone.  Filters and column pruning still reach the
-    scan below the repartition.
+    group), which leaves cores idle during CPU-heavy parsing; whoever runs the
+    job knows that and sets the number.  Filters and column pruning still reach
+    the scan below.
     """
-    spark = df.sparkSession
-    n = df.rdd.getNumPartitions()
-    target = min(spark.sparkContext.defaultParallelism, n * factor)
-    return df.repartition(target) if target > n else df
+    n = df.sparkSession.conf.get(PARTITIONS, None)
+    return df.repartition(int(n)) if n else df
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -47,10 +48,17 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_if_present(spark: SparkSession, base: str, name: str) -> DataFrame | None:
-    """The landed table, or None when it is missing."""
+    """The landed table, or None when it is missing.  One that can't be read fails."""
+    return unless_missing(lambda: read(spark, base, name))
+
+
+def unless_missing(load: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``load`` reads, or None where its path doesn't exist."""
     try:
-        return read(spark, base, name)
-    except AnalysisException:
+        return load()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

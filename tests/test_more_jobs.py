@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablesync.operators.publish import folder_name, publish, published
@@ -110,17 +111,28 @@ class _Pages:
         n = int(token or 0)
         if request["chain"] == "broken" and n == 1:
             return 500, "<html>error</html>", None
-        last = n == 2
+        if request["chain"] == "gap" and n == 1:
+            return 500, "<html>error</html>", "2"
+        if request["chain"] == "circle":
+            return 200, "{}", str((n + 1) % 3 + 1)
+        last = n == (12_000 if request["chain"] == "long" else 2)
         return 200, json.dumps({"data": [n], "has_more": not last}), None if last else str(n + 1)
 
 
-def test_fetch_pages_follows_chains_and_stops_on_errors(spark):
+def test_fetch_pages_keeps_every_page(spark):
     import sys
 
     from tablesync.sources.connector import ship_by_value
 
     ship_by_value(sys.modules[__name__])
-    reqs = spark.createDataFrame([(1, json.dumps({"chain": "ok"})), (2, json.dumps({"chain": "broken"}))],
-                                 "request_id bigint, request string")
-    got = sorted((r.request_id, r.page_no, r.http_status) for r in extract.fetch_pages(reqs, _Pages(), partitions=2).collect())
-    assert got == [(1, 0, 200), (1, 1, 200), (1, 2, 200), (2, 0, 200), (2, 1, 500)]
+    chains = lambda *names: spark.createDataFrame([(i, json.dumps({"chain": n})) for i, n in enumerate(names, 1)], "request_id bigint, request string")
+    rows = extract.fetch_pages(chains("ok", "broken", "gap", "long"), _Pages(), partitions=2, buffer_bytes=1000).collect()
+    got = sorted((r.request_id, r.page_no, r.http_status) for r in rows)
+    assert got[:8] == [(1, 0, 200), (1, 1, 200), (1, 2, 200), (2, 0, 200), (2, 1, 500), (3, 0, 200), (3, 1, 500), (3, 2, 200)]
+    assert got[8:] == [(4, n, 200) for n in range(12_001)]
+    stopped = next(r for r in rows if r.request_id == 2 and r.http_status == 500)
+    assert (stopped.token, stopped.attempts) == ("1", 3)
+    resumed = chains("ok").withColumn("token", F.lit(stopped.token))
+    assert [r.page_no for r in extract.fetch_pages(resumed, _Pages(), partitions=1).collect()] == [0, 1]
+    with pytest.raises(Exception, match="never ends"):
+        extract.fetch_pages(chains("circle"), _Pages(), partitions=1).collect()
