@@ -22,7 +22,7 @@ from tablesync.llm.shingles import EXACT, FOLDED, mix, span_hashes, text_bytes,
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 #: Chunks that a process remembers before it starts over.
-REMEMBERED = 2_500_000
+REMEMBERED = 1_200_000
 
 
 def vocabulary(name: str) -> str:
