@@ -214,25 +214,27 @@ def expand_details(summaries: DataFrame, details: DataFrame, on: str) -> DataFra
     return details.join(s.select(on, *[c for c in s.columns if c not in details.columns and c != on]), on)
 
 
-def pull_reviews(code: DataFrame, pull_number: int | None = None) -> DataFrame:
+def pull_reviews(code: DataFrame, pages: DataFrame, pull_number: int | None = None) -> DataFrame:
     """Pull-request reviews, read as children of one pull request or of every
-    one, stamped with owner and repository; append-only, de-duplicated by
-    (owner, repo, id)."""
-    leaves = {"id": "id", "pull_number": "pull_number", "user_login": "user.login", "state": "state",
-              "body": "body", "submitted_at": "submitted_at"}
-    p = parse_payload(code.filter(F.col("endpoint") == "reviews"), leaves).filter(F.col("_obj__k") == "object")
-    reviews = p.select("owner", "repo", "row_id", "fetched_at",
-                       C.as_integer_only(*C.leaf("id", "_")).alias("id"),
-                       C.as_integer_only(*C.leaf("pull_number", "_")).alias("number"),
-                       _text("user_login").alias("user_login"), _text("state").alias("state"), _text("body").alias("body"),
-                       C.iso_timestamp(_text_sql("submitted_at")).alias("submitted_at"))
+    one, stamped with owner and repository; append-only, one row per (owner, repo, id).
+
+    ``pages`` are landed list pages, whose ``parent`` is the pull request's number.
+    """
+    good = pages.filter((F.col("source") == "code") & (F.col("http_status") == 200) & (F.col("endpoint") == "reviews"))
+    good = C.project_once(good, {"_b": C.parse_json(F.col("body"))})
+    rows = good.select("owner", "repo", F.expr("try_cast(parent AS bigint)").alias("number"), "fetched_at", "page_id",
+                       F.posexplode(F.expr("try_variant_get(_b, '$', 'array<variant>')")).alias("position", "_r"))
+    rows = C.with_leaves(rows, "_r", {"id": "id", "user_login": "user.login", "state": "state", "body": "body", "submitted_at": "submitted_at"}, prefix="_")
+    reviews = rows.select("owner", "repo", "number", "fetched_at", "page_id", "position",
+                          C.as_integer_only(*C.leaf("id", "_")).alias("review_id"),
+                          _text("user_login").alias("user_login"), _text("state").alias("state"), _text("body").alias("body"),
+                          C.iso_timestamp(_text_sql("submitted_at")).alias("submitted_at"))
     pulls = current_issues(code).filter(F.col("is_pull_request"))
     if pull_number is not None:
         pulls = pulls.filter(F.col("number") == pull_number)
-    kids = children_of(pulls, reviews, ["owner", "repo", "number"], parent_id="pull_id")
-    won = changes.latest_per_key(kids.filter(F.col("id").isNotNull()), ["owner", "repo", "id"], ["fetched_at", "row_id"])
-    return won.select("owner", "repo", "pull_id", F.col("number").alias("pull_number"), "id", "user_login", "state",
-                      "body", "submitted_at")
+    won = changes.latest_per_key(reviews.filter("review_id IS NOT NULL"), ["owner", "repo", "review_id"], ["fetched_at", "page_id", "position"])
+    return children_of(pulls, won, ["owner", "repo", "number"], parent_id="pull_id").select(
+        "owner", "repo", "pull_id", F.col("number").alias("pull_number"), F.col("review_id").alias("id"), "user_login", "state", "body", "submitted_at")
 
 
 SNAPSHOT_ENDPOINTS = ("repositories", "branches", "collaborators", "assignees", "organizations", "users", "teams")
@@ -277,7 +279,7 @@ def repository_snapshots(pages: DataFrame) -> DataFrame:
 
 
 def pull_reviews_at(spark, base: str) -> DataFrame:
-    return pull_reviews(_code(spark, base))
+    return pull_reviews(_code(spark, base), landing.read(spark, base, "list_pages"))
 
 
 def repository_snapshots_at(spark, base: str) -> DataFrame:

@@ -78,8 +78,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 def crm_changes(records: DataFrame, properties: DataFrame) -> DataFrame:
     """Every good record as a change, properties cut to the catalog."""
     parsed = parse_records(records).filter(F.col("reason").isNull())
-    names = F.broadcast(catalog_names(properties))
-    j = parsed.join(names, "object_type", "left")
+    j = parsed.join(catalog_names(properties), "object_type", "left")
     props = F.map_filter(F.coalesce(F.col("_raw_props"), F.create_map().cast("map<string,string>")),
                          lambda k, _: F.coalesce(F.array_contains(F.col("_names"), k), F.lit(False)))
     return j.withColumn("properties", props).drop("_raw_props", "_names")
@@ -201,24 +200,29 @@ def deal_stage_totals_at(spark, base: str) -> DataFrame:
     return deal_stage_totals(current_objects_at(spark, base))
 
 
-# Object types with their own association handling; every other type in the
-# catalog is an activity or custom object.
+# Object types that have tables of their own, with associations.
 BUILT_IN_TYPES = ("contacts", "companies", "deals", "tickets")
 
 
-def activity_objects(records: DataFrame, properties: DataFrame) -> DataFrame:
-    """Current calls, meetings and custom objects: the object types the
-    property catalog lists beyond the built-in four, upserted by id with
-    catalogued properties and no associations."""
-    kinds = properties.filter(~F.col("object_type").isin(*BUILT_IN_TYPES)).select("object_type").distinct()
-    rows = records.join(kinds, "object_type", "left_semi")
-    ch = crm_changes(rows, properties).withColumn("associated_ids", F.array().cast("array<string>"))
-    won = changes.scd1(ch, ["object_type", "id"], "seq", tiebreak=["fetched_at", "record_id"], is_delete="is_delete")
+def activity_objects(log: DataFrame) -> DataFrame:
+    """Current calls, meetings and custom objects, upserted by id, without associations.
+
+    ``log`` holds the objects as returned (kind ``object``) and the schemas that
+    say which types and properties there are (kind ``schema``).
+    """
+    schemas = C.project_once(log.filter("kind = 'schema'"), {"_s": C.parse_json(F.col("record"))})
+    schemas = schemas.select(F.expr("lower(try_variant_get(_s, '$.name', 'string'))").alias("object_type"),
+                             F.expr("try_variant_get(_s, '$.properties', 'array<struct<name: string>>').name").alias("names"))
+    schemas = schemas.filter((F.col("object_type") != "") & ~F.col("object_type").isin(*BUILT_IN_TYPES))
+    catalog = schemas.select("object_type", F.explode("names").alias("name"), F.lit(False).alias("archived"))
+    objects = log.filter("kind = 'object'").join(schemas.select("object_type").distinct(), "object_type", "left_semi")
+    records = objects.select("record_id", "object_type", F.lit(False).alias("from_archive"), F.col("logged_at").alias("fetched_at"), "record")
+    won = changes.scd1(crm_changes(records, catalog), ["object_type", "id"], "seq", tiebreak=["fetched_at", "record_id"], is_delete="is_delete")
     return won.select("object_type", "id", "created_at", "updated_at", "properties")
 
 
 def activity_objects_at(spark, base: str) -> DataFrame:
-    return activity_objects(*_tables(spark, base))
+    return activity_objects(landing.read(spark, base, "crm_log"))
 
 
 def compacted_tombstones(records: DataFrame, properties: DataFrame, log: DataFrame) -> DataFrame:

@@ -189,42 +189,56 @@ def resolution_times_at(spark, base: str) -> DataFrame:
     return resolution_times(current_tickets(d), ticket_history(d))
 
 
-def _records_of(desk: DataFrame, endpoints) -> DataFrame:
-    p = parse_payload(desk.filter(F.col("endpoint").isin(*endpoints)),
-                      {"id": "id", "name": "name", "updated_at": "updated_at", "created_at": "created_at"})
-    p = p.filter(F.col("_obj__k") == "object")
-    return p.select(
-        "endpoint", "row_id", "fetched_at",
-        C.as_integer_only(*C.leaf("id", "_")).alias("id"), _text("name").alias("name"),
-        C.iso_timestamp(_text_sql("created_at")).alias("created_at"),
-        C.iso_timestamp(_text_sql("updated_at")).alias("updated_at"),
-        F.col("payload").alias("record"))
+def listed_records(pages: DataFrame, *endpoints: str) -> DataFrame:
+    """The records of every good list page of ``endpoints``, one row each, with
+    the fields that helpdesk and help-center records have.
 
+    A page's body holds its records under the endpoint's name. Page numbers
+    shift while records are edited, so every landed page counts.
+    """
+    good = pages.filter((F.col("source") == "desk") & (F.col("http_status") == 200) & F.col("endpoint").isin(*endpoints))
+    good = C.project_once(good, {"_b": C.parse_json(F.col("body"))})
+    items = F.expr("try_variant_get(try_variant_get(_b, '$', 'map<string, variant>')[endpoint], '$', 'array<variant>')")
+    rows = good.select("endpoint", "fetched_at", "page_id", F.posexplode(items).alias("position", "_r"))
+    texts = ("name", "details", "email", "role", "title", "body", "locale", "description")
+    fields = {n: n for n in (*texts, "id", "created_at", "updated_at", "tags", "label_names", "organization_id", "suspended", "draft",
+                             "organization_fields", "user_fields")}
+    rows = C.with_leaves(rows, "_r", fields, prefix="_")
+    own = "coalesce(try_variant_get(_organization_fields, '$', 'map<string, variant>'), try_variant_get(_user_fields, '$', 'map<string, variant>'))"
+    return rows.select(
+        "endpoint", "fetched_at", "page_id", "position", C.as_integer_only(*C.leaf("id", "_")).alias("id"),
+        C.iso_timestamp(_text_sql("created_at")).alias("created_at"), C.iso_timestamp(_text_sql("updated_at")).alias("updated_at"),
+        *[_text(n).alias(n) for n in texts], _tags(*C.leaf("tags", "_")).alias("tags"), _tags(*C.leaf("label_names", "_")).alias("label_names"),
+        C.as_integer_only(*C.leaf("organization_id", "_")).alias("organization_id"),
+        C.json_boolean(*C.leaf("suspended", "_")).alias("suspended"), C.json_boolean(*C.leaf("draft", "_")).alias("draft"),
+        F.expr(f"transform_values({own}, (k, v) -> {C.json_text_sql('v')})").alias("custom_fields"),
+    )
 
-def directory(desk: DataFrame) -> DataFrame:
-    """Current helpdesk organizations and users, upserted by (endpoint, id) on
-    ``updated_at``, with the next offset per endpoint in epoch seconds."""
-    rows = _records_of(desk, ("organizations", "users"))
-    won = changes.scd1(rows, ["endpoint", "id"], "updated_at", tiebreak=["fetched_at", "row_id"])
-    offsets = won.groupBy("endpoint").agg(F.max(C.epoch_seconds_of(F.col("updated_at"))).alias("next_offset"))
-    return won.join(offsets, "endpoint", "left").select(
-        "endpoint", "id", "name", "created_at", "updated_at", "record", "next_offset")
 
+def _latest_listed(pages: DataFrame, *endpoints: str) -> DataFrame:
+    return changes.scd1(listed_records(pages, *endpoints), ["endpoint", "id"], "updated_at", tiebreak=["fetched_at", "page_id", "position"])
 
-def help_center(desk: DataFrame) -> DataFrame:
-    """Current help-center articles, brands, groups and topics.
 
-    Page-number offsets would miss edits on pages already read, so every
-    landed page is read and the latest version per (endpoint, id) wins.
-    """
-    rows = _records_of(desk, ("articles", "brands", "groups", "topics"))
-    won = changes.scd1(rows, ["endpoint", "id"], "updated_at", tiebreak=["fetched_at", "row_id"])
-    return won.select("endpoint", "id", "name", "created_at", "updated_at", "record")
+def directory(pages: DataFrame) -> DataFrame:
+    """Current helpdesk organizations and users, upserted by (endpoint, id) on ``updated_at``."""
+    return _latest_listed(pages, "organizations", "users").select(
+        "endpoint", "id", "name", "created_at", "updated_at", "details", "tags", "email", "role", "organization_id", "suspended", "custom_fields")
+
+
+def next_offsets(table: DataFrame) -> DataFrame:
+    """The next offset per endpoint: its greatest ``updated_at`` in epoch seconds."""
+    return table.groupBy("endpoint").agg(F.max(C.epoch_seconds_of(F.col("updated_at"))).alias("next_cursor"))
+
+
+def help_center(pages: DataFrame) -> DataFrame:
+    """Current help-center articles, brands, groups and topics."""
+    return _latest_listed(pages, "articles", "brands", "groups", "topics").select(
+        "endpoint", "id", "name", "created_at", "updated_at", "title", "body", "description", "draft", "label_names", "locale")
 
 
 def directory_at(spark, base: str) -> DataFrame:
-    return directory(_desk(spark, base))
+    return directory(landing.read(spark, base, "list_pages"))
 
 
 def help_center_at(spark, base: str) -> DataFrame:
-    return help_center(_desk(spark, base))
+    return help_center(landing.read(spark, base, "list_pages"))

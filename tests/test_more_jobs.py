@@ -15,55 +15,68 @@ from tablesync.sources import extract
 T0 = dt.datetime(2025, 1, 1)
 
 
-def _desk(spark, rows):
-    data = [(i, ep, T0 + dt.timedelta(minutes=i), json.dumps(p)) for i, (ep, p) in enumerate(rows)]
-    return spark.createDataFrame(data, "row_id bigint, endpoint string, fetched_at timestamp, payload string")
+# All pages and records below are made up for the tests.
+PAGES = ("page_id bigint, source string, endpoint string, owner string, repo string, parent string, http_status int, "
+         "fetched_at timestamp, body string")
+
+
+def _pages(spark, source, rows):
+    """List pages from (endpoint, parent, http_status, body)."""
+    return spark.createDataFrame([(i, source, endpoint, "o", "r", parent, status, T0 + dt.timedelta(minutes=i), body if isinstance(body, str) else json.dumps(body))
+                                  for i, (endpoint, parent, status, body) in enumerate(rows)], PAGES)
 
 
 def test_directory_keeps_latest_per_endpoint_and_id(spark):
-    rows = [("users", {"id": 1, "name": "old", "updated_at": "2025-01-01T00:00:00Z"}),
-            ("users", {"id": 1, "name": "new", "updated_at": "2025-01-03T00:00:00Z"}),
-            ("users", {"id": 1, "name": "late-older", "updated_at": "2025-01-02T00:00:00Z"}),
-            ("organizations", {"id": 1, "name": "org", "updated_at": "2025-01-05T00:00:00Z"}),
-            ("users", "not an object"),
-            ("tickets", {"id": 9, "updated_at": "2025-01-09T00:00:00Z"})]
-    got = {(r.endpoint, r.id): (r.name, r.next_offset) for r in desk.directory(_desk(spark, rows)).collect()}
-    assert got == {("users", 1): ("new", 1735862400), ("organizations", 1): ("org", 1736035200)}
+    user = lambda i, name, day, **more: {"id": i, "name": name, "updated_at": day and f"2025-01-{day:02d}T00:00:00Z", **more}
+    rows = [("users", None, 200, {"users": [user(1, "old", 1), user("2", "text id", None, tags="lone", user_fields={"seats": 3, "tier": None})]}),
+            ("users", None, 429, {"users": [user(1, "failed page", 9)]}),
+            ("users", None, 200, {"users": [user(1, "new", 3), None]}),
+            ("users", None, 200, {"users": [user(1, "late but older", 2)]}),
+            ("users", None, 200, "{broken"),
+            ("organizations", None, 200, {"organizations": [user(1, "org", 5)]}),
+            ("articles", None, 200, {"articles": [user(1, "no directory entry", 5)]})]
+    table = desk.directory(_pages(spark, "desk", rows))
+    got = {(r.endpoint, r.id): r for r in table.collect()}
+    assert {k: r.name for k, r in got.items()} == {("users", 1): "new", ("users", 2): "text id", ("organizations", 1): "org"}
+    assert (got["users", 2].tags, got["users", 2].custom_fields) == (["lone"], {"seats": "3", "tier": None})
+    assert {r.endpoint: r.next_cursor for r in desk.next_offsets(table).collect()} == {"users": 1735862400, "organizations": 1736035200}
 
 
 def test_help_center_reads_every_page(spark):
-    rows = [("articles", {"id": 7, "name": "a", "updated_at": "2025-01-01T00:00:00Z"}),
-            ("articles", {"id": 7, "name": "b", "updated_at": "2025-01-02T00:00:00Z"}),
-            ("topics", {"id": 7, "name": "t", "updated_at": "2025-01-01T00:00:00Z"})]
-    got = {(r.endpoint, r.id): r.name for r in desk.help_center(_desk(spark, rows)).collect()}
+    rows = [("articles", None, 200, {"articles": [{"id": 7, "name": "a", "updated_at": "2025-01-01T00:00:00Z"}]}),
+            ("articles", None, 200, {"articles": [{"id": 7, "name": "b", "updated_at": "2025-01-02T00:00:00Z", "label_names": []}]}),
+            ("topics", None, 200, {"topics": [{"id": 7, "name": "t", "updated_at": None}]})]
+    got = {(r.endpoint, r.id): r.name for r in desk.help_center(_pages(spark, "desk", rows)).collect()}
     assert got == {("articles", 7): "b", ("topics", 7): "t"}
 
 
 def test_pull_reviews_are_children_of_pulls(spark):
     def row(i, ep, p):
         return (i, "o", "r", ep, T0 + dt.timedelta(minutes=i), json.dumps(p))
-    rows = [row(1, "pulls", {"id": 100, "number": 5, "state": "open", "updated_at": "2025-01-01T00:00:00Z", "pull_request": {}}),
-            row(2, "issues", {"id": 101, "number": 6, "state": "open", "updated_at": "2025-01-01T00:00:00Z"}),
-            row(3, "reviews", {"id": 1, "pull_number": 5, "state": "APPROVED", "user": {"login": "u"}}),
-            row(4, "reviews", {"id": 1, "pull_number": 5, "state": "APPROVED", "user": {"login": "u"}}),
-            row(5, "reviews", {"id": 2, "pull_number": 6, "state": "COMMENTED"})]
-    df = spark.createDataFrame(rows, "row_id bigint, owner string, repo string, endpoint string, fetched_at timestamp, payload string")
-    got = [(r.pull_id, r.id, r.user_login) for r in code.pull_reviews(df).collect()]
-    assert got == [(100, 1, "u")]
-    assert code.pull_reviews(df, pull_number=6).count() == 0
-
-
-def test_activity_objects_from_catalog(spark):
-    props = spark.createDataFrame([("calls", "hs_call_title", "string", "text", "Title", False),
-                                   ("calls", "old_flag", "bool", None, None, True),
-                                   ("contacts", "email", "string", "text", "Email", False)],
-                                  "object_type string, name string, type string, field_type string, label string, archived boolean")
-    recs = [(1, "calls", False, T0, json.dumps({"id": "9", "updatedAt": "2025-01-01T00:00:00.000Z", "archived": False,
-                                                 "properties": {"hs_call_title": "hi", "old_flag": "1"}})),
-            (2, "contacts", False, T0, json.dumps({"id": "1", "updatedAt": "2025-01-01T00:00:00.000Z", "properties": {"email": "x"}}))]
-    df = spark.createDataFrame(recs, "record_id bigint, object_type string, from_archive boolean, fetched_at timestamp, record string")
-    got = [(r.object_type, r.id, dict(r.properties)) for r in crm.activity_objects(df, props).collect()]
-    assert got == [("calls", "9", {"hs_call_title": "hi"})]
+    records = [row(1, "pulls", {"id": 100, "number": 5, "state": "open", "updated_at": "2025-01-01T00:00:00Z", "pull_request": {}}),
+               row(2, "issues", {"id": 101, "number": 6, "state": "open", "updated_at": "2025-01-01T00:00:00Z"})]
+    issues = spark.createDataFrame(records, "row_id bigint, owner string, repo string, endpoint string, fetched_at timestamp, payload string")
+    review = {"id": 1, "state": "APPROVED", "user": {"login": "u"}}
+    pages = _pages(spark, "code", [("reviews", "5", 200, [review, None]), ("reviews", "5", 200, [review]), ("reviews", "6", 200, [{"id": 2}]),
+                                   ("reviews", "5", 502, [{"id": 3}]), ("reviews", "5", 200, [{"id": 4, "user": None}])])
+    got = [(r.pull_id, r.id, r.user_login) for r in code.pull_reviews(issues, pages).orderBy("id").collect()]
+    assert got == [(100, 1, "u"), (100, 4, None)]
+    assert code.pull_reviews(issues, pages, pull_number=6).count() == 0
+
+
+def test_activity_objects_from_schemas(spark):
+    call = {"id": "9", "updatedAt": "2025-01-01T00:00:00.000Z", "archived": False, "properties": {"hs_call_title": "hi", "unlisted": "1"}}
+    log = [("schema", "0-48", {"name": "Calls", "properties": [{"name": "hs_call_title", "type": "string"}]}),
+           ("schema", "0-1", {"name": "Contacts", "properties": [{"name": "email", "type": "string"}]}),
+           ("schema", "2-1", {"name": "", "properties": []}),
+           ("schema", "2-2", {"name": "Vessels", "properties": []}),
+           ("object", "calls", call), ("object", "calls", {**call, "updatedAt": "2024-01-01T00:00:00.000Z", "properties": {}}),
+           ("object", "vessels", {"id": "3", "properties": {"unlisted": "1"}}),
+           ("object", "contacts", {"id": "1", "properties": {"email": "x"}}), ("object", "crates", {"id": "1"}), ("write", "calls", {"id": "8"})]
+    df = spark.createDataFrame([(i, kind, of, T0, json.dumps(r)) for i, (kind, of, r) in enumerate(log)],
+                               "record_id bigint, kind string, object_type string, logged_at timestamp, record string")
+    got = {(r.object_type, r.id): dict(r.properties) for r in crm.activity_objects(df).collect()}
+    assert got == {("calls", "9"): {"hs_call_title": "hi"}, ("vessels", "3"): {}}
 
 
 def test_publish_replaces_without_deleting(spark, scratch):
