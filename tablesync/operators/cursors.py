@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablesync.session import shared_folder
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -116,39 +118,36 @@ def bounded_batch(df: DataFrame, cursor: str, by: Sequence[str], per_page: int =
 
 
 def drain_bounded_batches(df: DataFrame, cursor: str, by: Sequence[str], per_page: int = 100, max_pages: int = 50) -> DataFrame:
-    """Read every row through repeated capped batches until each source's
-    batch is empty.
-
-    Each round reads the next batch of every source at once; a source's
-    offset moves strictly past its batch's greatest cursor.  Returns per
-    source the number of non-empty batches, the rows read and the last
-    cursor.  Each round cuts the lineage with ``checkpoint()`` so long drains
-    keep a short plan.
+    """What reading every row through repeated capped batches comes to: per
+    source the number of non-empty ``batches``, the ``rows`` read and the last
+    ``max_cursor``.
+
+    A batch ends where the count of rows since its start reaches the cap, ties
+    included. So the rows are counted per source and cursor value once, and each
+    possible end gets the end of the batch after it. Following these steps in
+    doubled strides takes as many passes over that small table as the number of
+    batches has binary digits; each is a checkpoint.
     """
-    spark = df.sparkSession
-    rows = df.filter(F.col(cursor).isNotNull()).select(*by, cursor)
-    offsets = None
-    totals = None
-    while True:
-        pending = rows if offsets is None else (
-            rows.join(offsets, list(by), "left")
-            .filter(F.col("_off").isNull() | (F.col(cursor) > F.col("_off"))).drop("_off"))
-        batch = bounded_batch(pending, cursor, by, per_page, max_pages)
-        stats = batch.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), F.max(cursor).alias("_off"))
-        stats = stats.checkpoint()
-        if stats.isEmpty():
-            break
-        part = stats.select(*by, F.lit(1).alias("batches"), F.col("_rows").alias("rows"), F.col("_off").alias("max_cursor"))
-        totals = part if totals is None else totals.unionByName(part)
-        totals = totals.groupBy(*by).agg(F.sum("batches").alias("batches"), F.sum("rows").alias("rows"), F.max("max_cursor").alias("max_cursor")).checkpoint()
-        new_off = stats.select(*by, "_off")
-        offsets = new_off if offsets is None else (
-            offsets.join(new_off.withColumnRenamed("_off", "_new"), list(by), "full_outer")
-            .select(*by, F.coalesce("_new", "_off").alias("_off"))).checkpoint()
-    if totals is None:
-        schema = ", ".join([f"{b} string" for b in by]) + f", batches bigint, rows bigint, max_cursor timestamp"
-        return spark.createDataFrame([], schema)
-    return totals
+    cap, spark = clamp_per_page(per_page) * int(max_pages), df.sparkSession
+    shared_folder(spark)  # checkpoints need one
+    counts = df.filter(F.col(cursor).isNotNull()).groupBy(*by, cursor).agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(*by).orderBy(cursor).rowsBetween(Window.unboundedPreceding, 0)
+    ends = counts.select(*by, cursor, F.sum("_n").over(upto).alias("_end")).checkpoint()
+    totals = ends.groupBy(*by).agg(F.max("_end").alias("rows"), F.max(cursor).alias("max_cursor"))
+
+    # A batch that starts behind ``_at`` rows ends at the first end that is at least ``_at + cap``, else at the last.
+    starts = ends.select(*by, F.col("_end").alias("_at")).union(totals.select(*by, F.lit(0).cast("bigint")))
+    marks = ends.select(*by, F.col("_end").alias("_mark"), F.col("_end").alias("_next"), F.lit(None).cast("bigint").alias("_at")).union(
+        starts.select(*by, F.col("_at") + cap, F.lit(None).cast("bigint"), "_at"))
+    back = Window.partitionBy(*by).orderBy(F.desc("_mark"), F.col("_next").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    steps = marks.withColumn("_next", F.last("_next", ignorenulls=True).over(back)).filter("_at IS NOT NULL")
+    steps = steps.join(totals.select(*by, "rows"), list(by)).select(
+        *by, "_at", F.coalesce("_next", "rows").alias("_next"), (F.col("_at") < F.col("rows")).cast("bigint").alias("batches"), "rows").checkpoint()
+    while not steps.filter("_at = 0 AND _next < rows").isEmpty():
+        onward = steps.select(*by, F.col("_at").alias("_next"), F.col("_next").alias("_then"), F.col("batches").alias("_more"))
+        steps = steps.join(onward, [*by, "_next"]).select(
+            *by, "_at", F.col("_then").alias("_next"), (F.col("batches") + F.col("_more")).alias("batches"), "rows").checkpoint()
+    return steps.filter("_at = 0").select(*by, "batches").join(totals, list(by)).select(*by, "batches", "rows", "max_cursor")
 
 
 def to_tombstones(df: DataFrame, deleted_at: str, offset, cursor: str = "cursor") -> DataFrame:

@@ -13,10 +13,13 @@ import hashlib
 import os
 import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.sources.landing import unless_missing
+
 REGISTER = "_published"
 
 
@@ -46,13 +49,42 @@ def publish(df: DataFrame, root: str, name: str, run_id: str | None = None) -> t
     return path, n
 
 
+def newest_entry(spark: SparkSession, root: str, name: str) -> Row | None:
+    """The register's newest entry for table ``name``, or None before the first."""
+    reg = unless_missing(lambda: spark.read.parquet(os.path.join(root, REGISTER)))
+    found = reg and reg.filter(F.col("table_name") == name).orderBy(F.col("published_at").desc()).head(1)
+    return found[0] if found else None
+
+
 def published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest published version of table ``name``."""
-    reg = spark.read.parquet(os.path.join(root, REGISTER)).filter(F.col("table_name") == name)
-    last = reg.orderBy(F.col("published_at").desc()).limit(1).collect()
-    if not last:
+    entry = newest_entry(spark, root, name)
+    if entry is None:
         raise FileNotFoundError(f"table {name} was never published under {root}")
-    return spark.read.parquet(last[0]["path"])
+    return spark.read.parquet(entry["path"])
+
+
+def keep(root: str, name: str, table: DataFrame, rejects: DataFrame | None = None,
+         cursor: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Publish what one sync run leaves behind, and return its table as written.
+
+    ``rejects`` is published as ``<name>_rejects``. ``cursor`` finds the next
+    offsets in the written table, as ``next_cursor`` per source; they are
+    published last, as ``<name>_cursor``, and never go back behind those of an
+    earlier run. A run that fails in between is thus read again by the next.
+    """
+    spark = table.sparkSession
+    path, _ = publish(table, root, name)
+    written = spark.read.schema(table.schema).parquet(path)
+    if rejects is not None:
+        publish(rejects, root, f"{name}_rejects")
+    if cursor is not None:
+        offsets = cursor(written)
+        if newest_entry(spark, root, f"{name}_cursor"):
+            offsets = offsets.unionByName(published(spark, root, f"{name}_cursor"))
+        by = [c for c in offsets.columns if c != "next_cursor"]
+        publish(offsets.groupBy(*by).agg(F.max("next_cursor").alias("next_cursor")), root, f"{name}_cursor")
+    return written
 
 
 def has_rows(df: DataFrame | None) -> bool:

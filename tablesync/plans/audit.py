@@ -54,17 +54,16 @@ def _checked(rows: DataFrame, table: str, endpoint: Column, record: Column) -> D
 
 
 def _summarise(checked: DataFrame) -> DataFrame:
-    per_key = (checked.filter(F.col("parsed") & F.col("key").isNotNull() & (F.col("key") != ""))
-               .groupBy("table_name", "endpoint", "key").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("table_name", "endpoint").agg(F.count_if(F.col("_n") > 1).alias("duplicate_keys")))
-    totals = checked.groupBy("table_name", "endpoint").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(~F.col("parsed")).alias("unparseable"),
-        F.count_if(F.col("parsed") & (F.col("key").isNull() | (F.col("key") == ""))).alias("null_keys"),
-        F.count_if(F.col("parsed") & ~F.col("has_cursor")).alias("null_cursors"))
-    out = totals.join(per_key, ["table_name", "endpoint"], "left")
-    return out.select("table_name", "endpoint", "records", "unparseable", "null_keys",
-                      F.coalesce("duplicate_keys", F.lit(0)).cast("bigint").alias("duplicate_keys"), "null_cursors")
+    """Counted per key first and then summed up, so that every table is read once."""
+    per_key = checked.groupBy("table_name", "endpoint", "key").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("parsed")).alias("_broken"),
+        F.count_if(F.col("parsed") & ~F.col("has_cursor")).alias("_no_cursor"))
+    keyed = F.coalesce(F.col("key") != "", F.lit(False))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return per_key.groupBy("table_name", "endpoint").agg(
+        total("_n").alias("records"), total("_broken").alias("unparseable"),
+        total(F.when(~keyed, F.col("_n") - F.col("_broken"))).alias("null_keys"),
+        F.count_if(keyed & (F.col("_n") > 1)).alias("duplicate_keys"), total("_no_cursor").alias("null_cursors"))
 
 
 def audit_landing(tables: dict[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ resume strictly after the last batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions import coerce as C
@@ -20,6 +20,11 @@ from tablesync.sources import landing
 LOOKBACK_SECONDS = 300
 
 
+def reread_from(latest: Column) -> Column:
+    """The cursor to save after reading up to ``latest``: late edits are read again."""
+    return latest - F.make_interval(secs=F.lit(LOOKBACK_SECONDS))
+
+
 def _text(name, prefix="_"):
     return C.json_text(*C.leaf(name, prefix))
 

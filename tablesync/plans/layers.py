@@ -24,12 +24,16 @@ def _inputs(spark: SparkSession, base: str) -> dict[str, DataFrame | None]:
 
 
 def _publish_all(spark: SparkSession, root: str, steps: list) -> DataFrame:
+    """Publish ``(name, source, build)`` in order; a source may be the name of a
+    table published before."""
     run_id = uuid.uuid4().hex
-    out = []
+    out, paths = [], {}
     for name, source, build in steps:
+        if isinstance(source, str):
+            source = spark.read.parquet(paths[source]) if source in paths else None
         if not has_rows(source):
             continue
-        _, n = publish(build(source), root, name, run_id)
+        paths[name], n = publish(build(source), root, name, run_id)
         out.append((name, n))
     return spark.createDataFrame(out, "table_name string, row_count bigint")
 
@@ -52,13 +56,12 @@ def build_place_layers(spark: SparkSession, base: str, root: str) -> DataFrame:
 
 def build_gold_layer(spark: SparkSession, base: str, root: str) -> DataFrame:
     i = _inputs(spark, base)
-    scored = lambda p: PL.score(PL.flatten(PL.current_places(p)))
     steps = [
-        ("score_places", i["places"], scored),
-        ("location_summary", i["places"], lambda p: PL.location_summary(scored(p))),
-        ("places_by_type", i["places"], lambda p: PL.by_type(scored(p))),
-        ("top_rated_places", i["places"], lambda p: PL.top_rated(scored(p))),
-        ("nearest_places", i["places"], lambda p: PL.nearest(scored(p))),
+        ("score_places", i["places"], lambda p: PL.ranked(PL.score(PL.flatten(PL.current_places(p))))),
+        ("location_summary", "score_places", PL.location_summary),
+        ("places_by_type", "score_places", PL.by_type),
+        ("top_rated_places", "score_places", PL.top_rated),
+        ("nearest_places", "score_places", PL.nearest),
         ("travel_analysis", i["matrix_responses"], lambda m: R.travel_analysis(R.flatten(m))),
         ("enrich_geocodes", i["geocodes"], G.enrich),
     ]

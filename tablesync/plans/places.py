@@ -115,11 +115,9 @@ def expand_details(places: DataFrame, details: DataFrame) -> DataFrame:
 
 def score(flat: DataFrame, ref_lat: float = REFERENCE_LAT, ref_lon: float = REFERENCE_LON,
           ref_name: str = REFERENCE_NAME) -> DataFrame:
-    """The scored place table against a reference point.
-
-    Distance (km, 2 places), weighted rating, confidence, service and
-    accessibility scores, overall score from the rounded inputs, and global
-    dense ranks by weighted rating and by distance (NULLs last).
+    """Every place scored against a reference point: distance (km, 2 places),
+    weighted rating, confidence, service and accessibility scores, and the
+    overall score from the rounded inputs.
     """
     c = F.col
     dist = F.round(geo.haversine_km(c("latitude"), c("longitude"), F.lit(ref_lat), F.lit(ref_lon)), 2)
@@ -136,8 +134,13 @@ def score(flat: DataFrame, ref_lat: float = REFERENCE_LAT, ref_lon: float = REFE
                            c("wheelchair_seating")).alias("accessibility_score"),
         "takeout", "delivery", "dine_in", "reservable",
     )
-    s = s.withColumn("overall_score", F.round(c("weighted_rating") * 10 / (1 + F.lit(0.1) * c("distance_from_reference_km")), 2))
-    s = scoring.global_dense_rank(s, "weighted_rating", "rating_rank", ascending=False, bucket_width=0.5)
+    return s.withColumn("overall_score", F.round(c("weighted_rating") * 10 / (1 + F.lit(0.1) * c("distance_from_reference_km")), 2))
+
+
+def ranked(scored: DataFrame) -> DataFrame:
+    """The scored table with global dense ranks by weighted rating and by
+    distance, NULLs last."""
+    s = scoring.global_dense_rank(scored, "weighted_rating", "rating_rank", ascending=False, bucket_width=0.5)
     s = scoring.global_dense_rank(s, "distance_from_reference_km", "distance_rank", ascending=True, bucket_width=1.0)
     return s.select(
         "place_id", "name", "address", "latitude", "longitude", "distance_from_reference_km", "reference_location",
@@ -309,28 +312,32 @@ def expand_details_at(spark, base: str) -> DataFrame:
     return expand_details(p, flatten(current_places(p)))
 
 
-def score_at(spark, base: str) -> DataFrame:
+def _scored(spark, base: str) -> DataFrame:
     return score(flatten_at(spark, base))
 
 
+def score_at(spark, base: str) -> DataFrame:
+    return ranked(_scored(spark, base))
+
+
 def location_summary_at(spark, base: str) -> DataFrame:
-    return location_summary(score_at(spark, base))
+    return location_summary(_scored(spark, base))
 
 
 def by_type_at(spark, base: str) -> DataFrame:
-    return by_type(score_at(spark, base))
+    return by_type(_scored(spark, base))
 
 
 def top_rated_at(spark, base: str) -> DataFrame:
-    return top_rated(score_at(spark, base))
+    return top_rated(_scored(spark, base))
 
 
 def nearest_at(spark, base: str) -> DataFrame:
-    return nearest(score_at(spark, base))
+    return nearest(_scored(spark, base))
 
 
 def best_within_at(spark, base: str) -> DataFrame:
-    return best_within(score_at(spark, base))
+    return best_within(_scored(spark, base))
 
 
 def search_at(spark, base: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -27,15 +29,25 @@ def build_session(master: str | None = None, app: str = "tablesync", conf: dict
     return b.getOrCreate()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for written tables and stream checkpoints under the cluster's
-    shared checkpoint folder (``spark.checkpoint.dir``).
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in which jobs keep tables and stream checkpoints: the cluster's
+    ``spark.checkpoint.dir``.
 
-    Raises when the session names no checkpoint folder: jobs that write must
-    write to storage every executor can reach.
+    A local session without one gets a temporary folder; on a cluster that would
+    be out of the executors' reach, so there its absence is an error.
     """
     # The context's own folder is a new one in every session, so it comes second.
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-    return os.path.join(base, "tablesync", name)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablesync-"))
+        base = spark.sparkContext.getCheckpointDir()
+    return base
+
+
+def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """The folder of the job ``name``, and of the landing folder ``source`` it reads."""
+    if source is not None:
+        name = f"{name}-{hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]}"
+    return os.path.join(shared_folder(spark), "tablesync", name)
