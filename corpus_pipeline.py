@@ -23,8 +23,8 @@ def within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return neardup.one_of_each(docs)
+    """One document of each group whose texts share four fifths of their shingles."""
+    return neardup.one_of_each(docs, 80)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

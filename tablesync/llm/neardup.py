@@ -4,9 +4,10 @@ Texts count as sets of five-word shingles. Equal sets collapse into one node
 first. Each node's set is hashed once; the hash's leading bits choose one of
 256 bins and every bin keeps its smallest value. A bin that stays empty borrows
 the value of the first filled bin in a random order of its own, so that short
-texts compare like long ones. Eight bins make a band, 32 bands make 32 buckets
-per node: a pair that shares 85 % of its shingles misses every bucket with a
-chance of 4 in 100,000.
+texts compare like long ones. Up to eight bins make a band, 32 bands make 32
+buckets per node. The lower the share of shingles that makes two texts
+near-duplicates, the fewer bins a band has, so that a pair with just that share
+misses every bucket with a chance below one in 10,000.
 
 A bucket doesn't emit its pairs. It links all its members to one of them, the
 one that shares its buckets with the most nodes: among edited copies this is
@@ -48,9 +49,16 @@ def bin_minima(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return signature
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One bucket key per band, as signed 64-bit integers."""
-    parts = signature.reshape(len(signature), BANDS, BINS // BANDS)
+def band_width(percent: int) -> int:
+    """Bins in a band: as many as still bring together all but one in 10,000
+    of the pairs that share ``percent`` of their shingles."""
+    fit = [n for n in range(1, BINS // BANDS + 1) if (1 - (percent / 100) ** n) ** BANDS < 1e-4]
+    return max(fit, default=1)
+
+
+def band_keys(signature: np.ndarray, width: int) -> np.ndarray:
+    """One bucket key per band of ``width`` bins, as signed 64-bit integers."""
+    parts = signature[:, : BANDS * width].reshape(len(signature), BANDS, width)
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(signature), 1))
     for j in range(parts.shape[2]):
         keys = mix(keys + parts[:, :, j])
@@ -60,19 +68,24 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 _SIGNED = "doc_id long, text_key long, n_shingles long, node binary, keys array<long>"
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in slices(whole)):
-        values, ends = shingle_sets(batch["text"])
-        counts = np.diff(ends)
-        some = counts > 0
-        keys = band_keys(bin_minima(values, np.concatenate([[0], ends[1:][some]])))
-        at = np.concatenate([[0], np.cumsum(some) * BANDS])
-        node = [xxhash.xxh3_128_digest(values[a:b].tobytes()) if b > a else None for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_key"], pa.array(counts), pa.array(node, pa.binary()),
-             pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(keys.ravel()))],
-            ["doc_id", "text_key", "n_shingles", "node", "keys"],
-        )
+def _sign(width: int):
+    """Adds to each text its bucket keys and a digest of its shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            values, ends = shingle_sets(batch["text"])
+            counts = np.diff(ends)
+            some = counts > 0
+            keys = band_keys(bin_minima(values, np.concatenate([[0], ends[1:][some]])), width)
+            at = np.concatenate([[0], np.cumsum(some) * BANDS])
+            node = [xxhash.xxh3_128_digest(values[a:b].tobytes()) if b > a else None for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_key"], pa.array(counts), pa.array(node, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(keys.ravel()))],
+                ["doc_id", "text_key", "n_shingles", "node", "keys"],
+            )
+
+    return run
 
 
 def _overlap(percent: int):
@@ -110,7 +123,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    signed = written(texts.mapInArrow(_sign, _SIGNED), f"{folder}/signatures")
+    signed = written(texts.mapInArrow(_sign(band_width(percent)), _SIGNED), f"{folder}/signatures")
 
     # One node per distinct set, named by the first document that has it.
     nodes = written(

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablesync.llm import chat, classifier, decontaminate, neardup, packing, rules, sharding, tokenfiles, tokens, warc, webtext
 from tablesync.llm.shingles import shingle_sets
 
@@ -75,6 +76,17 @@ def test_near_duplicates_equal_all_pairs(spark, texts, docs):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pipeline_keeps_one_of_texts_that_share_four_fifths(spark):
+    rows = []
+    for i in range(40):
+        words = [f"t{i}w{k}" for k in range(104)]  # 100 shingles, of which two changed words leave 90 of 110
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:30], "x", *words[31:70], "y", *words[71:]]))]
+    kept = corpus_pipeline.distinct(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 80, 2))
+    for percent in (50, 80, 85, 95):
+        assert (1 - (percent / 100) ** neardup.band_width(percent)) ** neardup.BANDS < 1e-4
+
+
 def test_items_are_found_wherever_they_stand(spark, texts, docs):
     items = [(i, prose(500 + i, n)) for i, n in enumerate([6, 9, 14, 30, 31, 55, 120])] + [(90, None), (91, ""), (92, "one"), (93, " ".join(WORDS))]
     long = prose(7, 9000).split(" ")
