@@ -5,12 +5,16 @@ article (menus, forms, adverts, ...) are left out by their name, role or class,
 and where a page marks its article, only that counts. What remains may still
 hold parts of the site's template: every container's subtree is hashed, Spark
 counts on how many different pages of a host each hash occurs, and subtrees that
-recur on many are deleted. Paragraphs and headings are never template parts on
-their own, and copies of one page count once, so repeated articles stay.
+recur on a large share of them are deleted. Paragraphs and headings are never
+template parts on their own, and copies of one page count once. Articles that
+come again with another title or date stay as well: a subtree with most of a
+page's text is never deleted from it, and subtrees are only taken for template
+where pages have at least as much text besides them.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -109,13 +113,19 @@ class PageParser(HTMLParser):
             self.text.append(data)
 
     def page(self, html: str) -> list[dict]:
-        """The blocks of the article, or of all the page where none is marked."""
+        """The blocks of the article, or of all the page where none is marked,
+        with the subtrees around each that hold at most half of the text."""
         self.feed(html)
         self.close()
         self._break()
         self._close(0)
         best = max((rank for rank, *_ in self.blocks), default=0)
-        return [{"text": text, "inside": [self.hashes[n] for n in around]} for rank, text, around in self.blocks if rank == best]
+        blocks = [(text, [self.hashes[n] for n in around]) for rank, text, around in self.blocks if rank == best]
+        total, held = sum(len(text) for text, _ in blocks), Counter()
+        for text, inside in blocks:
+            for part in set(inside):
+                held[part] += len(text)
+        return [{"text": text, "inside": [part for part in inside if 2 * held[part] <= total]} for text, inside in blocks]
 
 
 _BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("inside", pa.list_(pa.int64()))]))
@@ -131,12 +141,13 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def main_text(pages: DataFrame, recurring: int = 10) -> DataFrame:
+def main_text(pages: DataFrame, recurring: int = 10, percent: int = 10) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id``,
     ``url``, ``html``): the blocks of its article, one per line.
 
-    A container that stands on at least ``recurring`` different pages of a host
-    is part of the site's template and goes. Pages without a host form one site.
+    A container that stands on at least ``recurring`` different pages of a host,
+    and on ``percent`` of them all, is part of the site's template and goes.
+    Pages without a host form one site.
     Null or empty pages, and pages without an article's text, have an empty text.
     """
     folder = new_folder(pages.sparkSession, "web-text")
@@ -146,13 +157,25 @@ def main_text(pages: DataFrame, recurring: int = 10) -> DataFrame:
     schema = "page_id long, url string, host string, content long, blocks array<struct<text: string, inside: array<long>>>"
     parsed = written(named.mapInArrow(_parse, schema), f"{folder}/parsed")
     parts = parsed.select("host", "content", F.explode(F.expr("array_distinct(flatten(blocks.inside))")).alias("part")).distinct()
-    template = written(
-        parts.groupBy("host", "part").count().where(F.col("count") >= recurring).select("host", "part"), f"{folder}/template"
+    kept = "filter(blocks, b -> gone IS NULL OR NOT coalesce(arrays_overlap(b.inside, gone), false))"
+    size = "aggregate({}, 0L, (n, b) -> n + length(b.text))"
+
+    def on_pages(template: DataFrame) -> DataFrame:
+        return parts.join(template, ["host", "part"]).groupBy("host", "content").agg(F.collect_set("part").alias("gone"))
+
+    sites = written(parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages")), f"{folder}/sites")
+    counts = written(parts.groupBy("host", "part").count().where(F.col("count") >= recurring), f"{folder}/counts")
+    often = counts.join(sites, "host").where(F.expr(f"100 * count >= {percent} * pages")).select("host", "part")
+    # Where most of a page recurs, it is a copy of others, and shows nothing about the template.
+    own = parsed.join(written(on_pages(often), f"{folder}/recurring"), ["host", "content"]).where(
+        F.expr(f"2 * {size.format(kept)} >= {size.format('blocks')}")
     )
-    hits = written(
-        parts.join(template, ["host", "part"]).groupBy("host", "content").agg(F.collect_set("part").alias("gone")), f"{folder}/hits"
+    template = written(
+        own.select("host", "content", F.explode("gone").alias("part")).distinct().groupBy("host", "part").count()
+        .where(F.col("count") >= recurring).select("host", "part"),
+        f"{folder}/template",
     )
-    kept = "filter(blocks, b -> gone IS NULL OR NOT coalesce(arrays_overlap(b.inside, gone), false))"
+    hits = written(on_pages(template), f"{folder}/hits")
     return parsed.join(hits, ["host", "content"], "left").select(
         "page_id", "url", F.expr(f"array_join(transform({kept}, b -> b.text), '\n')").alias("text")
     ).withColumn("n_chars", F.length("text").cast("long"))

@@ -245,6 +245,21 @@ def test_main_text_of_odd_pages(spark):
     assert all(got[100 + i] == f"Text {i}\nSame" for i in range(12))
 
 
+def test_only_what_a_site_repeats_goes(spark):
+    menu, parts = "<ul><li>Home<li>More</ul>", [prose(i, 30) for i in range(3)]
+    pages = [(i, "http://a.example/", f"<p>Day {i}</p><div><p>{parts[0]}</p></div>") for i in range(12)]  # one article with many dates
+    pages += [(100 + i, "http://b.example/", f"<p>Day {i}</p>{menu}" + "".join(f"<div>{p}</div>" for p in parts)) for i in range(12)]
+    pages += [(200 + i, "http://b.example/", f"{menu}<p>{prose(200 + i, 20)}</p>") for i in range(12)]
+    pages += [(300 + i, "http://c.example/", f"{menu}<p>{prose(300 + i, 20)}</p>" + "<ol><li>A list</ol>" * (i < 12)) for i in range(150)]
+    got = {r["page_id"]: r["text"] for r in webtext.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    line = lambda text: " ".join(text.split())
+    for i in range(12):
+        assert got[i] == f"Day {i}\n{line(parts[0])}"
+        assert got[100 + i] == "\n".join([f"Day {i}", *map(line, parts)])
+        assert got[200 + i] == line(prose(200 + i, 20))
+    assert all(got[300 + i] == line(prose(300 + i, 20)) + "\nA list" * (i < 12) for i in range(150))
+
+
 def test_rules_count_like_brute_force(spark, docs, texts):
     more = ["a b c d e f g h " * 5, "x\n\ny\nx\n \n \nx", "".join("# $% w" for _ in range(30)), "a b c d e f g h i a b c d e f g h", "\x0c\x0b\r"]
     table = docs.union(spark.createDataFrame([(2000 + i, t, *[None] * 5) for i, t in enumerate(more)], DOCS))
