@@ -13,6 +13,12 @@ A bucket doesn't emit its pairs. It links all its members to one of them, the
 one that shares its buckets with the most nodes: among edited copies this is
 the text that the others were made from. Every candidate link is then confirmed
 on the full shingle sets, and connected components give the groups.
+
+Where a bucket's members are still in several groups, as in a long chain of
+revisions, each is compared with those of the other groups, so that no link
+within a bucket is lost. Most of these pairs need no texts: each set has 1024
+bits of which every shingle flips one, and two sets differ in at least as many
+shingles as their bits differ in places.
 """
 
 from __future__ import annotations
@@ -29,7 +35,7 @@ from tablesync.llm.components import components
 from tablesync.llm.shingles import mix, shingle_sets, slices
 from tablesync.llm.storage import new_folder, written
 
-BINS, BANDS = 256, 32
+BINS, BANDS, LONGS = 256, 32, 16
 _ORDER = np.random.default_rng(11).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 
 
@@ -65,7 +71,15 @@ def band_keys(signature: np.ndarray, width: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-_SIGNED = "doc_id long, text_key long, n_shingles long, node binary, keys array<long>"
+def parities(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``LONGS`` 64-bit integers for each set, in which every value flips one bit."""
+    bits = np.zeros((len(ends) - 1) * LONGS, np.uint64)
+    at = np.repeat(np.arange(len(ends) - 1), np.diff(ends)) * LONGS + ((values >> np.uint64(6)) % np.uint64(LONGS)).astype(np.int64)
+    np.bitwise_xor.at(bits, at, np.uint64(1) << (values & np.uint64(63)))
+    return bits.view(np.int64)
+
+
+_SIGNED = "doc_id long, text_key long, n_shingles long, node binary, keys array<long>, bits array<long>"
 
 
 def _sign(width: int):
@@ -81,8 +95,9 @@ def _sign(width: int):
             node = [xxhash.xxh3_128_digest(values[a:b].tobytes()) if b > a else None for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], pa.array(counts), pa.array(node, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(keys.ravel()))],
-                ["doc_id", "text_key", "n_shingles", "node", "keys"],
+                 pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(keys.ravel())),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(ends)) * LONGS, pa.int32()), pa.array(parities(values, ends)))],
+                ["doc_id", "text_key", "n_shingles", "node", "keys", "bits"],
             )
 
     return run
@@ -101,7 +116,7 @@ def _overlap(percent: int):
                 at = np.searchsorted(x, y)
                 both = int((x[np.minimum(at, len(x) - 1)] == y).sum())
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(batch.schema.names[:-2]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -128,7 +143,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     # One node per distinct set, named by the first document that has it.
     nodes = written(
         signed.where("node is not null").groupBy("node")
-        .agg(F.min(_identity()).alias("id"), F.first("keys").alias("keys")),
+        .agg(F.min(_identity()).alias("id"), F.first("keys").alias("keys"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits")),
         f"{folder}/nodes",
     )
     buckets = written(nodes.select("id", F.explode("keys").alias("key")), f"{folder}/buckets")
@@ -146,10 +161,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         f"{folder}/stars",
     )
     links = written(_confirmed(stars, texts, percent), f"{folder}/links")
-    labels = components(links, f"{folder}/components")
+    labels = components(links, f"{folder}/components").withColumnRenamed("node", "id")
+    across = _across(shared.select("key", "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")), nodes, percent, folder)
+    more = written(_confirmed(across, texts, percent), f"{folder}/more-links").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
+    joined = components(more, f"{folder}/joined").select(F.col("node").alias("label"), F.col("label").alias("first"))
 
-    groups = nodes.select("node", "id").join(labels.withColumnRenamed("node", "id"), "id", "left").select(
-        "node", F.coalesce("label", "id").alias("first")
+    groups = nodes.select("node", "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")).join(joined, "label", "left").select(
+        "node", F.coalesce("first", "label").alias("first")
     )
     return signed.select("doc_id", "n_shingles", "node", "text_key").join(written(groups, f"{folder}/groups"), "node", "left").select(
         "doc_id",
@@ -170,13 +188,35 @@ def one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
     return stays.select("row.*")
 
 
+def _across(members: DataFrame, nodes: DataFrame, percent: int, folder: str) -> DataFrame:
+    """The pairs ``a, b`` of different groups, ``label_a`` and ``label_b``, that
+    share a bucket and whose sizes and bits don't rule a link out.
+
+    ``members`` has each bucket's ``key, id, label``. Nothing is compared within
+    a group: one side of each pair is outside of its bucket's largest group.
+    """
+    several = members.groupBy("key", "label").count().groupBy("key").agg(
+        F.max_by("label", "count").alias("main"), F.count("*").alias("groups")
+    ).where("groups > 1").select("key", "main")
+    mixed = written(members.join(several, "key").join(nodes.select("id", "size", "bits"), "id"), f"{folder}/mixed")
+    differ = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(LONGS))
+    return written(
+        mixed.where("label != main").alias("x").join(mixed.alias("y"), F.expr(
+            f"""x.key = y.key AND x.label != y.label AND (y.label = y.main OR x.id < y.id)
+            AND abs(x.size - y.size) * {100 + percent} <= (x.size + y.size) * {100 - percent}
+            AND ({differ}) * {100 + percent} <= (x.size + y.size) * {100 - percent}"""
+        )).selectExpr("y.id AS a", "x.id AS b", "y.label AS label_a", "x.label AS label_b").distinct(),
+        f"{folder}/across",
+    )
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The candidate links ``a, b`` that hold on the full texts."""
     text = texts.select(_identity().alias("id"), "text")
     whole = pairs.join(text.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
         text.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"
     )
-    return whole.select("a", "b", "text_a", "text_b").mapInArrow(_overlap(percent), pairs.schema)
+    return whole.select(*pairs.columns, "text_a", "text_b").mapInArrow(_overlap(percent), pairs.schema)
 
 
 def near_duplicates_at(spark: SparkSession, base: str) -> DataFrame:

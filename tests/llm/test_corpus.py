@@ -76,6 +76,13 @@ def test_near_duplicates_equal_all_pairs(spark, texts, docs):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_long_chains_of_revisions_stay_together(spark):
+    # Each revision drops 20 words in front and adds 20 at the end: neighbours share 280 of 320 shingles.
+    rows = [(1000 * c + i, " ".join(f"c{c}w{k}" for k in range(20 * i, 20 * i + 304))) for c in range(8) for i in range(300)]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r[0] for r in found.select("component_id").distinct().collect()} == {1000 * c for c in range(8)}
+
+
 def test_pipeline_keeps_one_of_texts_that_share_four_fifths(spark):
     rows = []
     for i in range(40):
