@@ -16,6 +16,8 @@ EXACT = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64)
 FOLDED = EXACT.copy()
 FOLDED[65:91] = FOLDED[97:123]
 _BASE = 0x9E3779B97F4A7C15
+#: Hashing takes some 30 bytes for each byte of text, so it goes through long texts in pieces.
+_PIECE = 1 << 22
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -64,30 +66,50 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
-def word_edges(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_edges(data: np.ndarray, ends: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Per byte, whether a word begins there and whether one ends with it.
-    Words lie between ASCII white space."""
+    Words lie between the bytes marked in ``between``, ASCII white space by default."""
     space = np.ones(len(data) + 2, bool)  # with one place before and one behind
-    space[1:-1] = _SPACE[data]
+    space[1:-1] = between[data]
     edge = np.zeros(len(data) + 1, bool)  # a text begins here
     edge[ends] = True
     return ~space[1:-1] & (space[:-2] | edge[:-1]), ~space[1:-1] & (space[2:] | edge[1:])
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of each span, alike wherever the span stands."""
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * _up.upto(len(data)), out=total[1:])
-    return (total[end] - total[start]) * _down.upto(len(data))[start]
-
-
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the bytes of each span, alike wherever the span stands. Spans
+    are in order and don't overlap."""
+    out, i = np.empty(len(start), np.uint64), 0
+    while i < len(start):
+        a = int(start[i])
+        j = max(i + 1, int(np.searchsorted(end, a + _PIECE, "right")))
+        if end[i] - a > _PIECE:
+            out[i] = _long_hash(data[a : int(end[i])], values)
+        else:
+            part = data[a : int(end[j - 1])]
+            total = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(values[part] * _up.upto(len(part)), out=total[1:])
+            out[i:j] = (total[end[i:j] - a] - total[start[i:j] - a]) * _down.upto(len(part))[start[i:j] - a]
+        i = j
+    return out
+
+
+def _long_hash(span: np.ndarray, values: np.ndarray) -> int:
+    """The hash of one span that is longer than a piece."""
+    total = 0
+    for at in range(0, len(span), _PIECE):
+        part = span[at : at + _PIECE]
+        total += int((values[part] * _up.upto(len(part))).sum()) * pow(_BASE, at, 2**64)
+    return total % 2**64
+
+
+def word_hashes(texts: pa.Array, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A hash per word of all texts, and where each text's words begin and end.
     A-Z count as lower case."""
     data, ends = text_bytes(texts)
     if not len(data):
         return np.empty(0, np.uint64), ends
-    first, last = map(np.flatnonzero, word_edges(data, ends))
+    first, last = map(np.flatnonzero, word_edges(data, ends, between))
     return span_hashes(data, first, last + 1, FOLDED), np.searchsorted(first, ends)
 
 
