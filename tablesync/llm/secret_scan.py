@@ -33,13 +33,13 @@ RUN = re.compile(f"(?<![{LETTERS}])[{LETTERS}]{{16,}}={{0,2}}")
 def labelled_samples(docs: DataFrame, size: int = 2000) -> DataFrame:
     """``text, random``: words and identifiers from at most ``size`` documents,
     outside of what the patterns find, and ``size`` random strings of each of four
-    usual key alphabets."""
+    usual key alphabets. Long words with digits are left out, as some may be keys."""
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     found = "|".join([ASSIGN.pattern.replace("(?ai:", "(?i:"), ACCESS.pattern, HEX.pattern])
     rest = F.regexp_replace("text", F.lit(found), F.lit(" "))
     ordinary = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(
         F.explode(F.regexp_extract_all(rest, F.lit(f"[{LETTERS}]{{4,}}"), F.lit(0))).alias("text"), F.lit(False).alias("random")
-    )
+    ).where("length(text) < 16 OR NOT text RLIKE '[0-9]'")
     digest = F.sha2(F.concat(F.lit("sample "), F.col("id").cast("string")).cast("binary"), 256)
     coded = F.base64(F.unhex(digest))
     plain = F.translate(coded, "+/=", "")
