@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablesync import session
 from tablesync.operators import changes
 from tablesync.operators.publish import keep, newest_entry, publish, published
-from tablesync.plans import billing, code, cohorts, crm, desk, events, geocodes, payments, places, profiles
+from tablesync.plans import billing, chains, code, cohorts, crm, desk, events, geocodes, payments, places, profiles
 from tablesync.sources import landing
 
 
@@ -29,6 +29,19 @@ def _greatest(column: str, *by: str):
     return lambda table: table.groupBy(*by).agg(F.max(column).alias("next_cursor"))
 
 
+def page_chains(spark: SparkSession, base: str) -> DataFrame:
+    """The order of recorded pages; good answers that no chain reaches are set aside."""
+    root = tables(spark, base)
+    found = chains.answers(landing.read(spark, base, "api_responses")).checkpoint()
+    order = chains.page_chains(found).checkpoint()
+    return keep(root, "page_chains", order, chains.unreached(found, order))
+
+
+def recorded_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The pages of all recorded chains, in order, as fetching them would bring them."""
+    return chains.pages_in_order(landing.read(spark, base, "api_responses"), chains.page_chains_at(spark, base))
+
+
 def product_events(spark: SparkSession, base: str) -> DataFrame:
     """Events; the next request window starts the day after the latest one."""
     lines = landing.read(spark, base, "export_lines")

@@ -10,18 +10,18 @@ therefore bounded by ``partitions * rate_per_task``.
 A transport is any picklable callable ``(request: dict, token: str | None)
 -> (http_status, body, next_token)``; ``next_token`` is None on the last
 page.  It hides the paging style (link header, last id, continuation token,
-next URL, page number, page plus session).  :class:`StoredPages` is a
-file-backed transport that replays pages kept as Parquet, for replays,
-back-fills and tests.
+next URL, page number, page plus session).  Answers that were recorded before
+need no transport; ``tablesync.plans.chains`` puts them in order.
 """
 
 from __future__ import annotations
 
 import json
-import os
+import sys
 import time
 from collections.abc import Callable, Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +31,12 @@ PAGE_SCHEMA = ("request_id bigint, page_no int, http_status int, body string, ne
 Transport = Callable[[dict, "str | None"], "tuple[int, str, str | None]"]
 
 
+def ship_by_value(module) -> None:
+    """Let Python workers run ``module``'s code without having it installed:
+    its functions and classes are pickled by value instead of by name."""
+    cloudpickle.register_pickle_by_value(module)
+
+
 def fetch_pages(requests: DataFrame, transport: Transport, partitions: int, rate_per_task: float | None = None,
                 attempts: int = 3, buffer_bytes: int = 8 << 20) -> DataFrame:
     """Raw pages for every request.
@@ -43,9 +49,6 @@ def fetch_pages(requests: DataFrame, transport: Transport, partitions: int, rate
     ``token`` resumes it.  A chain whose tokens repeat never ends and fails.
     Pages leave the task whenever ``buffer_bytes`` of them have come together.
     """
-    from tablesync.sources.connector import ship_by_value
-    import sys
-
     ship_by_value(sys.modules[__name__])
     gap = 0.0 if not rate_per_task else 1.0 / float(rate_per_task)
 
@@ -82,72 +85,3 @@ def fetch_pages(requests: DataFrame, transport: Transport, partitions: int, rate
 
     start = F.col("token") if "token" in requests.columns else F.lit(None).cast("string")
     return requests.select("request_id", "request", start.alias("token")).repartition(partitions).mapInPandas(run, PAGE_SCHEMA)
-
-
-class StoredPages:
-    """A transport that serves pages kept as Parquet under ``root``.
-
-    Pages of one request chain live in ``root/key=<SHA-1 of the request key>/`` with
-    columns ``seq`` (0-based position in the chain), ``http_status`` and
-    ``body``; ``key_of`` builds the request key from the request parameters.
-    The token is the position of the next stored page.
-    """
-
-    def __init__(self, root: str, key_fields: tuple[str, ...]):
-        self.root, self.key_fields = root, tuple(key_fields)
-
-    def key_of(self, request: dict) -> str:
-        import hashlib
-
-        return hashlib.sha1("|".join(str(request.get(f, "")) for f in self.key_fields).encode()).hexdigest()
-
-    def _folder(self, request: dict):
-        """The file system and folder of a request's pages (local paths,
-        ``file:`` URIs and other file-system URIs)."""
-        import pyarrow.fs as pafs
-
-        root = self.root
-        if root.startswith("file:"):
-            root = "/" + root[len("file:"):].lstrip("/")
-        if "://" in root:
-            fs, base = pafs.FileSystem.from_uri(root)
-        else:
-            fs, base = pafs.LocalFileSystem(), root
-        return fs, f"{base.rstrip('/')}/key={self.key_of(request)}"
-
-    def __call__(self, request: dict, token: str | None):
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        page_no = int(token) if token else 0
-        fs, folder = self._folder(request)
-        if fs.get_file_info(folder).type != pafs.FileType.Directory:
-            return 404, "", None
-        t = pq.read_table(folder, columns=["seq", "http_status", "body"], filesystem=fs).to_pydict()
-        pages = dict(zip(t["seq"], zip(t["http_status"], t["body"])))
-        if page_no not in pages:
-            return 404, "", None
-        status, body = pages[page_no]
-        nxt = str(page_no + 1) if (page_no + 1) in pages else None
-        return int(status), body, nxt
-
-
-def store_pages(pages: DataFrame, root: str, key_fields: tuple[str, ...], order: tuple[str, ...] = ("page_no", "page_id")
-                ) -> StoredPages:
-    """Keep landed pages as a :class:`StoredPages` transport: one folder per
-    request key, pages in ``order`` within it, written in one partitioned job.
-    A chain is as long as a request's pages, so numbering within it is a
-    small per-key window."""
-    from pyspark.sql import Window
-
-    # Folder names are the SHA-1 of the key text, so no character needs escaping.
-    key = F.sha1(F.concat_ws("|", *[F.col(f).cast("string") for f in key_fields]))
-    seq = F.row_number().over(Window.partitionBy("key").orderBy(*order)) - 1
-    (pages.withColumn("key", key).select("key", seq.cast("int").alias("seq"), "http_status", "body")
-     .repartition("key").write.mode("errorifexists").partitionBy("key").parquet(root))
-    return StoredPages(root, key_fields)
-
-
-def requests_from(rows: DataFrame, fields: list[str]) -> DataFrame:
-    """Request rows (``request_id``, ``request`` JSON) from columns."""
-    return rows.select(F.col("request_id").cast("bigint"), F.to_json(F.struct(*fields)).alias("request"))

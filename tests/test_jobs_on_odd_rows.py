@@ -6,9 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync.plans import (audit, code, cohorts, crm, desk, events, geocodes, params, payments, places,
+from tablesync.plans import (audit, chains, code, cohorts, crm, desk, events, geocodes, params, payments, places,
                              profiles, routes)
-from tablesync.sources import connector
+from tablesync.sources import catalog
 
 KEYED = [
     (events.quarantine_bad_lines_at, ["line_id"]),
@@ -35,6 +35,7 @@ KEYED = [
     (desk.status_changes_at, ["change_id"]),
     (desk.cursor_epoch_at, ["endpoint"]),
     (desk.resolution_times_at, ["id"]),
+    (chains.page_chains_at, ["request_id", "position"]),
     (code.issues_since_at, ["row_id"]),
     (code.cursor_with_lookback_at, ["owner", "repo"]),
     (code.bounded_issue_batch_at, ["row_id"]),
@@ -74,7 +75,7 @@ KEYED = [
     (params.destinations_at, ["param_id"]),
     (params.resolve_settings_at, ["param_id"]),
     (audit.audit_landing_at, ["table_name", "endpoint"]),
-    (connector.table_catalog_at, ["table"]),
+    (catalog.table_catalog, ["table"]),
 ]
 
 

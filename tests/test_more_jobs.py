@@ -135,7 +135,7 @@ class _Pages:
 def test_fetch_pages_keeps_every_page(spark):
     import sys
 
-    from tablesync.sources.connector import ship_by_value
+    from tablesync.sources.extract import ship_by_value
 
     ship_by_value(sys.modules[__name__])
     chains = lambda *names: spark.createDataFrame([(i, json.dumps({"chain": n})) for i, n in enumerate(names, 1)], "request_id bigint, request string")
