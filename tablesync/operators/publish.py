@@ -79,13 +79,18 @@ def keep(root: str, name: str, table: DataFrame, rejects: DataFrame | None = Non
     if rejects is not None:
         publish(rejects, root, f"{name}_rejects")
     if cursor is not None:
-        offsets = cursor(written)
-        if newest_entry(spark, root, f"{name}_cursor"):
-            offsets = offsets.unionByName(published(spark, root, f"{name}_cursor"))
-        by = [c for c in offsets.columns if c != "next_cursor"]
-        publish(offsets.groupBy(*by).agg(F.max("next_cursor").alias("next_cursor")), root, f"{name}_cursor")
+        save_cursor(root, name, cursor(written))
     return written
 
 
+def save_cursor(root: str, name: str, offsets: DataFrame) -> None:
+    """Publish the next offsets of a table, none behind those of an earlier run."""
+    spark = offsets.sparkSession
+    if newest_entry(spark, root, f"{name}_cursor"):
+        offsets = offsets.unionByName(published(spark, root, f"{name}_cursor"))
+    by = [c for c in offsets.columns if c != "next_cursor"]
+    publish(offsets.groupBy(*by).agg(F.max("next_cursor").alias("next_cursor")), root, f"{name}_cursor")
+
+
 def has_rows(df: DataFrame | None) -> bool:
     return df is not None and not df.isEmpty()

@@ -77,7 +77,11 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def crm_changes(records: DataFrame, properties: DataFrame) -> DataFrame:
     """Every good record as a change, properties cut to the catalog."""
-    parsed = parse_records(records).filter(F.col("reason").isNull())
+    return cut_to_catalog(parse_records(records).filter(F.col("reason").isNull()), properties)
+
+
+def cut_to_catalog(parsed: DataFrame, properties: DataFrame) -> DataFrame:
+    """Parsed records with those of their properties that the catalog lists."""
     j = parsed.join(catalog_names(properties), "object_type", "left")
     props = F.map_filter(F.coalesce(F.col("_raw_props"), F.create_map().cast("map<string,string>")),
                          lambda k, _: F.coalesce(F.array_contains(F.col("_names"), k), F.lit(False)))

@@ -68,6 +68,11 @@ def ticket_versions(desk: DataFrame) -> DataFrame:
     return out
 
 
+def ticket_rows(desk: DataFrame) -> DataFrame:
+    """Every ticket record, with a ``reason`` where it doesn't conform."""
+    return ticket_versions(desk).withColumn("reason", F.expr("CASE WHEN id IS NULL THEN 'no integer id' END"))
+
+
 def ticket_rejects(desk: DataFrame) -> DataFrame:
     """Ticket rows whose payload is not an object with an integer id."""
     return ticket_versions(desk).filter(F.col("id").isNull()).select("row_id", F.lit("no integer id").alias("reason"))

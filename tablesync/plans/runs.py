@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablesync import session
 from tablesync.operators import changes
+from tablesync.operators.incremental import sync_new_rows
 from tablesync.operators.publish import keep, newest_entry, publish, published
 from tablesync.plans import billing, chains, code, cohorts, crm, desk, events, geocodes, payments, places, profiles
 from tablesync.sources import landing
@@ -42,23 +43,27 @@ def recorded_pages(spark: SparkSession, base: str) -> DataFrame:
     return chains.pages_in_order(landing.read(spark, base, "api_responses"), chains.page_chains_at(spark, base))
 
 
-def product_events(spark: SparkSession, base: str) -> DataFrame:
+def product_events(spark: SparkSession, base: str, full_refresh: bool = False) -> DataFrame:
     """Events; the next request window starts the day after the latest one."""
-    lines = landing.read(spark, base, "export_lines")
-    return keep(tables(spark, base), "events", events.current_events(lines), events.quarantine_bad_lines(lines),
-                lambda t: events.next_window_offset(t).withColumnRenamed("next_offset", "next_cursor"))
+    return sync_new_rows(
+        spark, base, "export_lines", tables(spark, base), "events", lambda lines: events.typed_lines(events.classify_lines(lines)),
+        ["insert_id"], ["event_time", "processing_time_ms", "line_id"], ["line_id", "reason", "chunk_from"],
+        lambda new: events.next_window_offset(new).withColumnRenamed("next_offset", "next_cursor"), full_refresh,
+    ).select(*events.EVENT_COLUMNS)
 
 
-def charges(spark: SparkSession, base: str) -> DataFrame:
-    pages = landing.read(spark, base, "charge_pages")
-    return keep(tables(spark, base), "charges", payments.current_charges(pages),
-                payments.page_rejects(pages.filter("resource = 'charges'")), payments.next_created_cursor)
+def charges(spark: SparkSession, base: str, full_refresh: bool = False) -> DataFrame:
+    return sync_new_rows(
+        spark, base, "charge_pages", tables(spark, base), "charges", payments.charge_rows, ["id"], ["fetched_at", "page_id", "position"],
+        ["page_id", "reason"], payments.next_created_cursor, full_refresh,
+    ).select(*payments.CHARGE_COLUMNS)
 
 
-def payment_customers(spark: SparkSession, base: str) -> DataFrame:
-    pages = landing.read(spark, base, "charge_pages")
-    return keep(tables(spark, base), "customers", payments.current_customers(pages),
-                payments.page_rejects(pages.filter("resource = 'customers'")), payments.next_created_cursor)
+def payment_customers(spark: SparkSession, base: str, full_refresh: bool = False) -> DataFrame:
+    return sync_new_rows(
+        spark, base, "charge_pages", tables(spark, base), "customers", payments.customer_rows, ["id"], ["fetched_at", "page_id", "position"],
+        ["page_id", "reason"], payments.next_created_cursor, full_refresh,
+    ).select(*payments.CUSTOMER_COLUMNS)
 
 
 def billing_objects(spark: SparkSession, base: str) -> DataFrame:
@@ -71,10 +76,13 @@ def invoices(spark: SparkSession, base: str) -> DataFrame:
     return keep(tables(spark, base), "invoices", billing.invoices(pages), billing.invoice_rejects(pages))
 
 
-def crm_objects(spark: SparkSession, base: str) -> DataFrame:
-    records, properties = landing.read(spark, base, "crm_records"), landing.read(spark, base, "crm_properties")
-    return keep(tables(spark, base), "crm_objects", crm.current_objects(records, properties), crm.record_rejects(records),
-                _greatest("updated_at", "object_type"))
+def crm_objects(spark: SparkSession, base: str, full_refresh: bool = False) -> DataFrame:
+    """CRM objects. Deleted ones stay in the kept table, so that late changes revive
+    none; all properties do too, so that the catalog may change."""
+    kept = sync_new_rows(
+        spark, base, "crm_records", tables(spark, base), "crm_objects", crm.parse_records, ["object_type", "id"],
+        ["seq", "is_delete", "fetched_at", "record_id"], ["record_id", "object_type", "reason"], _greatest("updated_at", "object_type"), full_refresh)
+    return crm.cut_to_catalog(kept.where("NOT is_delete"), landing.read(spark, base, "crm_properties")).select(*crm.OBJECT_COLUMNS)
 
 
 def crm_object_history(spark: SparkSession, base: str) -> DataFrame:
@@ -85,10 +93,11 @@ def crm_tombstones(spark: SparkSession, base: str) -> DataFrame:
     return keep(tables(spark, base), "crm_tombstones", crm.tombstones_at(spark, base), cursor=_greatest("archived_at"))
 
 
-def tickets(spark: SparkSession, base: str) -> DataFrame:
-    rows = landing.read(spark, base, "desk_records")
-    return keep(tables(spark, base), "tickets", desk.current_tickets(rows), desk.ticket_rejects(rows),
-                lambda t: t.agg(F.max(F.unix_seconds("updated_at")).alias("next_cursor")))
+def tickets(spark: SparkSession, base: str, full_refresh: bool = False) -> DataFrame:
+    return sync_new_rows(
+        spark, base, "desk_records", tables(spark, base), "tickets", desk.ticket_rows, ["id"], ["updated_at", "fetched_at", "row_id"],
+        ["row_id", "reason"], lambda new: new.agg(F.max(F.unix_seconds("updated_at")).alias("next_cursor")), full_refresh,
+    ).select(*desk.TICKET_COLUMNS)
 
 
 def ticket_history(spark: SparkSession, base: str) -> DataFrame:
@@ -140,8 +149,8 @@ def user_profiles(spark: SparkSession, base: str) -> DataFrame:
 def places_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Places. An empty listing is refused, so it can't replace a good table."""
     found = landing.read(spark, base, "places")
-    if found.isEmpty() and newest_entry(spark, tables(spark, base), "places"):
-        raise ValueError("the places listing is empty; the table from the last run stays")
+    if found.isEmpty():
+        raise ValueError("the places listing is empty; any table from an earlier run stays")
     return keep(tables(spark, base), "places", places.snapshot(found))
 
 
@@ -189,26 +198,39 @@ def daily_issue_runs(spark: SparkSession, base: str, until: str | None = None) -
     The rows landed on a day (UTC) are one run. It takes those updated at or after
     the repository's saved cursor and those without a readable time, and upserts
     them. The cursor then moves to the latest update taken less the lookback, never
-    back. Days that an earlier call has done, in whatever session, are left alone;
-    ``until`` is the last day to do.
+    back. ``until`` is the last day to do.
+
+    A later call, in whatever session, goes on from the saved cursors. Where rows
+    have landed on a day that was done, the repository is done again from that day
+    on, from the cursor saved before it. Counts of landed rows tell these days; only
+    their payloads are read.
 
     The latest update of a day moves the cursor only if it was taken, and less the
     lookback only if it lies beyond. So each day's cursor is the greatest over the
     days before, and all days are done at once.
     """
-    root = tables(spark, base)
-    done = published(spark, root, "issue_runs") if newest_entry(spark, root, "issue_runs") else None
-    last = done and done.agg(F.max("run_date")).head()[0]
-    versions = code.issue_rows(landing.read(spark, base, "code_records")).filter("id IS NOT NULL").withColumn("run_date", F.to_date("fetched_at"))
-    if last:
-        versions = versions.filter(F.col("run_date") > F.lit(last))
+    root, repo = tables(spark, base), ["owner", "repo"]
+    rows = landing.read(spark, base, "code_records").filter("endpoint IN ('issues', 'pulls')").withColumn("run_date", F.to_date("fetched_at"))
     if until:
-        versions = versions.filter(F.col("run_date") <= F.lit(until).cast("date"))
+        rows = rows.filter(F.col("run_date") <= F.lit(until).cast("date"))
+    landed = rows.groupBy(*repo, "run_date").agg(F.count("*").alias("landed")).checkpoint()
+    done, redo = None, landed
+    if newest_entry(spark, root, "issue_days"):
+        redo = landed.join(published(spark, root, "issue_days"), landed.columns, "left_anti")
+        done = published(spark, root, "issue_runs")
+    redo = redo.groupBy(*repo).agg(F.min("run_date").alias("since"))
+    first = redo.agg(F.min("since")).first()[0]
+    if first is None and done is not None:
+        return done
+    if done is not None:
+        rows = rows.filter(F.col("fetched_at") >= F.lit(first).cast("timestamp"))  # files of earlier days aren't read
+        done = done.join(redo, repo, "left").where("since IS NULL OR run_date < since").drop("since")
+    versions = code.issue_rows(rows.join(redo, repo).where("run_date >= since").drop("since", "run_date"))
+    versions = versions.filter("id IS NOT NULL").withColumn("run_date", F.to_date("fetched_at"))
     staged = f"{root}/issue-versions-{uuid.uuid4().hex}"
     versions.write.parquet(staged)  # parsed once, read for the cursors and for the rows
     versions = spark.read.schema(versions.schema).parquet(staged)
 
-    repo = ["owner", "repo"]
     days = versions.groupBy(*repo, "run_date").agg(code.reread_from(F.max("updated_at")).alias("reach"))
     before = Window.partitionBy(*repo).orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("*", F.max("reach").over(before).alias("cursor"))
@@ -223,4 +245,6 @@ def daily_issue_runs(spark: SparkSession, base: str, until: str | None = None) -
     publish(changes.latest_per_key(taken, ["id"], ["updated_at", "fetched_at", "row_id"]), root, "issues_by_day")
     report = marked.groupBy(*repo, "run_date").agg(
         F.count_if("take").alias("taken"), F.count_if(~F.col("take")).alias("skipped"), F.max(F.greatest("cursor", "reach")).alias("next_cursor"))
-    return keep(root, "issue_runs", report if done is None else done.unionByName(report))
+    report = keep(root, "issue_runs", report if done is None else done.unionByName(report))
+    publish(landed, root, "issue_days")  # last: a run that fails before is done again
+    return report

@@ -49,5 +49,6 @@ def shared_folder(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """The folder of the job ``name``, and of the landing folder ``source`` it reads."""
     if source is not None:
-        name = f"{name}-{hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]}"
+        source = source.rstrip("/") if "://" in source or source.startswith("file:") else os.path.abspath(source)
+        name = f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
     return os.path.join(shared_folder(spark), "tablesync", name)

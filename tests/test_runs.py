@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync.operators.cursors import drain_bounded_batches
+from tablesync.operators import incremental
 from tablesync.operators.publish import keep, published
 from tablesync.plans import code, payments, runs
 from tablesync.streaming import jobs
@@ -128,10 +129,13 @@ def test_an_empty_listing_does_not_replace_places(spark, data_root, scratch):
     found = spark.read.parquet(os.path.join(data_root, "sf0.001", "places.parquet"))
     base = f"{scratch}/{uuid.uuid4().hex}"
     found.write.parquet(f"{base}/places.parquet/day=1")
-    kept = runs.places_snapshot(spark, base).count()
-    empty = f"{scratch}/empty"
-    found.limit(0).write.parquet(f"{empty}/places.parquet")
-    assert kept > 0 and runs.places_snapshot(spark, empty).count() == 0  # nothing there to lose
+    kept = runs.places_snapshot(spark, base)
+    assert not kept.isEmpty()
+    for folder in (base, f"{scratch}/empty"):  # with a table from an earlier run, and without
+        found.limit(0).write.mode("overwrite").parquet(f"{folder}/places.parquet")
+        with pytest.raises(ValueError, match="empty"):
+            runs.places_snapshot(spark, folder)
+    assert published(spark, runs.tables(spark, base), "places").count() == kept.count()
 
 
 @pytest.mark.parametrize("pages", [1, 3, 100])
@@ -149,3 +153,50 @@ def test_batch_counts_equal_reading_batch_by_batch(spark, pages):
         want[source] = (batches, total, last)
     assert {x.source: (x.batches, x.rows, x.max_cursor) for x in got.collect()} == want
     assert collections.Counter(x.source for x in got.collect()) == {"a": 1, "b": 1, "c": 1}
+
+
+def test_second_run_reads_only_new_files(spark, data_root, scratch):
+    source = spark.read.parquet(os.path.join(data_root, "sf0.01", "charge_pages.parquet"))
+    path = f"{scratch}/charge_pages.parquet"
+    write = lambda part: source.filter(part).coalesce(1).write.mode("append").parquet(path)
+    same = lambda a, b: a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    seen = []
+
+    def parse(pages):
+        seen.append(pages.count())
+        return payments.charge_rows(pages)
+
+    def run(**options):
+        return incremental.sync_new_rows(
+            spark, scratch, "charge_pages", f"{scratch}/work", "charges", parse, ["id"], ["fetched_at", "page_id", "position"],
+            ["page_id", "reason"], payments.next_created_cursor, buckets=16, **options).select(*payments.CHARGE_COLUMNS)
+
+    write("page_id % 50 != 7")
+    run()
+    write("page_id % 50 = 7")  # pages from all times, so many come late
+    before = {r.bucket: r.folder for r in published(spark, f"{scratch}/work", "charges_buckets").collect()}
+    table = run()
+    assert seen == [source.filter("page_id % 50 != 7").count(), source.filter("page_id % 50 = 7").count()]
+    assert same(table, payments.current_charges(source)) and not table.isEmpty()
+    rejects = payments.page_rejects(source.filter("resource = 'charges'"))
+    assert same(published(spark, f"{scratch}/work", "charges_rejects"), rejects)
+    after = {r.bucket: r.folder for r in published(spark, f"{scratch}/work", "charges_buckets").collect()}
+    assert len(before) == len(after) == 16
+    assert same(run(), table) and len(seen) == 2  # nothing new, nothing read
+    source.filter("page_id = 7").withColumn("page_id", F.lit(-7)).withColumn("body", F.lit('{"data": [{"id": "one new charge"}]}')).withColumn(
+        "http_status", F.lit(200).cast(source.schema["http_status"].dataType)).write.mode("append").parquet(path)
+    run()
+    last = {r.bucket: r.folder for r in published(spark, f"{scratch}/work", "charges_buckets").collect()}
+    assert sum(last[b] != after[b] for b in last) <= 1  # only the bucket of the changed key is written again
+    assert same(run(full_refresh=True), run()) and seen[-1] == source.count() + 1
+
+
+def test_issue_runs_take_rows_that_land_late(spark, scratch):
+    rows = _issues()
+    schema = "row_id bigint, owner string, repo string, endpoint string, fetched_at timestamp, payload string"
+    table = spark.createDataFrame([(*r[:4], r[4].replace(tzinfo=dt.timezone.utc), r[5]) for r in rows], schema)
+    for part in range(3):  # each day's rows land in three goes
+        table.filter(F.pmod(F.hash("row_id"), F.lit(3)) == part).write.mode("append").parquet(f"{scratch}/code_records.parquet")
+        report = runs.daily_issue_runs(spark, scratch)
+    utc = lambda t: t and t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    assert {(r.repo, r.run_date): (r.taken, r.skipped, utc(r.next_cursor)) for r in report.collect()} == _expected_runs(rows)
