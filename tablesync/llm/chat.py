@@ -58,9 +58,11 @@ def format_conversations(messages: DataFrame) -> DataFrame:
         F.struct(
             "turn",
             F.expr("coalesce(role, '')").alias("role"),
+            # Text is escaped once it is whole: a control string may begin in one part and end in the next.
             F.expr(
-                f"array_join(transform(coalesce(parts, array()), p -> CASE WHEN {kind} THEN concat('<|', p.type, '|>') "
-                f"ELSE {escape("coalesce(p.text, '')")} END), '')"
+                f"aggregate(coalesce(parts, array()), named_struct('done', '', 'open', ''), (m, p) -> CASE WHEN {kind} "
+                f"THEN named_struct('done', concat(m.done, {escape('m.open')}, '<|', p.type, '|>'), 'open', '') "
+                f"ELSE named_struct('done', m.done, 'open', concat(m.open, coalesce(p.text, ''))) END, m -> concat(m.done, {escape('m.open')}))"
             ).alias("content"),
             F.expr(
                 f"transform(filter(coalesce(parts, array()), p -> {kind}), "

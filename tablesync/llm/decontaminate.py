@@ -6,8 +6,9 @@ is split by size. Items of up to 8, 16, 32, ... shingles each have windows of
 twice that many over the documents: an item that lies in one piece then makes
 up a large part of some window. An item becomes a candidate when one of 64
 minima agrees with that of a window; containing an item and showing no such
-minimum has a chance of about one in a million. Exact containment in the whole
-document decides.
+minimum has a chance of about one in a million. Items of so few shingles that none
+may be missing are looked up by one of them. Exact containment in the whole document
+decides.
 
 Items travel to the tasks in blocks of fixed size, documents stay where they
 are: there is no shuffle, and a document's length or a passage that many
@@ -49,8 +50,11 @@ class ItemIndex:
         self.sets = [values[a:b] for a, b in zip(ends, ends[1:])]
         classes: dict[int, list[int]] = {}
         for i, s in enumerate(self.sets):
-            if len(s):
+            if 100 * (len(s) - 1) >= percent * len(s):
                 classes.setdefault(max(SMALLEST, 1 << (len(s) - 1).bit_length()), []).append(i)
+        # Items too short to miss a shingle have each one in the document, so one is looked up for each.
+        short = sorted((int(s[0]), i) for i, s in enumerate(self.sets) if len(s) and 100 * (len(s) - 1) < percent * len(s))
+        self.short = np.array([k for k, _ in short], np.uint64), np.array([i for _, i in short], np.int64)
         self.classes = []
         for size, items in sorted(classes.items()):
             joined = np.concatenate([self.sets[i] for i in items])
@@ -66,6 +70,12 @@ class ItemIndex:
     def _candidates(self, runs: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
         rows = np.flatnonzero(np.diff(ends))
         found: set[tuple[int, int]] = set()
+        keys, items = self.short
+        if len(keys):
+            first = np.searchsorted(keys, runs)
+            for at in np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == runs).tolist():
+                row = int(np.searchsorted(ends, at, "right")) - 1
+                found.update((row, i) for i in items[first[at] : np.searchsorted(keys, runs[at], "right")].tolist())
         width, minima = SMALLEST, None
         for size, keys, items, shift, maybe in self.classes:
             # Stretches of ``size`` runs, counted from each text's start; longer ones from pairs of shorter ones.

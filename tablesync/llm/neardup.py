@@ -18,7 +18,8 @@ Where a bucket's members are still in several groups, as in a long chain of
 revisions, each is compared with those of the other groups, so that no link
 within a bucket is lost. Most of these pairs need no texts: each set has 1024
 bits of which every shingle flips one, and two sets differ in at least as many
-shingles as their bits differ in places.
+shingles as their bits differ in places. Where a template brings many unlike texts
+into a bucket, its members are paired by their rarest shingles instead.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.components import components
@@ -36,6 +37,8 @@ from tablesync.llm.shingles import mix, shingle_sets, slices
 from tablesync.llm.storage import new_folder, written
 
 BINS, BANDS, LONGS = 256, 32, 16
+#: Nodes outside of a bucket's largest group up to which they are compared one by one.
+CROWD = 64
 _ORDER = np.random.default_rng(11).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 
 
@@ -162,7 +165,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     links = written(_confirmed(stars, texts, percent), f"{folder}/links")
     labels = components(links, f"{folder}/components").withColumnRenamed("node", "id")
-    across = _across(shared.select("key", "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")), nodes, percent, folder)
+    across = _across(shared.select("key", "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")), nodes, texts, percent, folder)
     more = written(_confirmed(across, texts, percent), f"{folder}/more-links").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
     joined = components(more, f"{folder}/joined").select(F.col("node").alias("label"), F.col("label").alias("first"))
 
@@ -188,26 +191,61 @@ def one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
     return stays.select("row.*")
 
 
-def _across(members: DataFrame, nodes: DataFrame, percent: int, folder: str) -> DataFrame:
+def _across(members: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
     """The pairs ``a, b`` of different groups, ``label_a`` and ``label_b``, that
-    share a bucket and whose sizes and bits don't rule a link out.
+    share a bucket and may be linked.
 
     ``members`` has each bucket's ``key, id, label``. Nothing is compared within
-    a group: one side of each pair is outside of its bucket's largest group.
+    a group: one side of each pair is outside of its bucket's largest group. In
+    most buckets few nodes are, and pairs are tried unless their sizes and bits
+    rule a link out. Members of the others are paired by rare shingles.
     """
     several = members.groupBy("key", "label").count().groupBy("key").agg(
-        F.max_by("label", "count").alias("main"), F.count("*").alias("groups")
-    ).where("groups > 1").select("key", "main")
+        F.max_by("label", "count").alias("main"), F.count("*").alias("groups"), (F.sum("count") - F.max("count")).alias("outside")
+    ).where("groups > 1").select("key", "main", (F.col("outside") > CROWD).alias("crowded"))
     mixed = written(members.join(several, "key").join(nodes.select("id", "size", "bits"), "id"), f"{folder}/mixed")
     differ = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(LONGS))
-    return written(
-        mixed.where("label != main").alias("x").join(mixed.alias("y"), F.expr(
-            f"""x.key = y.key AND x.label != y.label AND (y.label = y.main OR x.id < y.id)
-            AND abs(x.size - y.size) * {100 + percent} <= (x.size + y.size) * {100 - percent}
-            AND ({differ}) * {100 + percent} <= (x.size + y.size) * {100 - percent}"""
-        )).selectExpr("y.id AS a", "x.id AS b", "y.label AS label_a", "x.label AS label_b").distinct(),
-        f"{folder}/across",
+    few = mixed.where("NOT crowded")
+    tried = few.where("label != main").alias("x").join(few.alias("y"), F.expr(
+        f"""x.key = y.key AND x.label != y.label AND (y.label = y.main OR x.id < y.id)
+        AND abs(x.size - y.size) * {100 + percent} <= (x.size + y.size) * {100 - percent}
+        AND ({differ}) * {100 + percent} <= (x.size + y.size) * {100 - percent}"""
+    )).selectExpr("y.id AS a", "x.id AS b", "y.label AS label_a", "x.label AS label_b")
+    crowd = mixed.where("crowded").select("id", "label", "size").distinct()
+    return written(tried.union(_by_rare_shingles(crowd, texts, percent, folder)).distinct(), f"{folder}/across")
+
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles, a row for each."""
+    for batch in (part for whole in batches for part in slices(whole)):
+        values, ends = shingle_sets(batch["text"])
+        rows = pa.array(np.repeat(np.arange(len(batch)), np.diff(ends)))
+        for at in range(0, len(rows), 1 << 16):
+            part = rows[at : at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c].take(part) for c in ("id", "label", "size")), pa.array(values[at : at + (1 << 16)].view(np.int64))], ["id", "label", "size", "shingle"]
+            )
+
+
+def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs of different groups among ``crowd`` (``id, label, size``) that share one
+    of their rarest shingles.
+
+    Two sets that are linked differ in so few shingles that of either's rarest ones,
+    one more than may differ, one is among the other's too. What many unlike texts
+    share, such as a site's template, is not rare and brings no pairs.
+    """
+    have = crowd.join(texts.select(_identity().alias("id"), "text").dropDuplicates(["id"]), "id").select("id", "label", "size", "text")
+    shingles = written(have.mapInArrow(_shingles, crowd.schema.add("shingle", "long")), f"{folder}/crowd")
+    often = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    rarest = Window.partitionBy("id").orderBy(F.coalesce("n", F.lit(1)), "shingle")
+    prefix = shingles.join(often, "shingle", "left").withColumn("rank", F.row_number().over(rarest)).where(
+        F.expr(f"rank <= size - ceil(size * {percent} / 100) + 1 AND n > 1")
     )
+    prefix = written(prefix.select("id", "label", "size", "shingle"), f"{folder}/rarest")
+    return prefix.alias("x").join(prefix.alias("y"), F.expr(
+        f"x.shingle = y.shingle AND x.label != y.label AND x.id < y.id AND abs(x.size - y.size) * {100 + percent} <= (x.size + y.size) * {100 - percent}"
+    )).selectExpr("y.id AS a", "x.id AS b", "y.label AS label_a", "x.label AS label_b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:

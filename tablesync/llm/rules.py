@@ -142,25 +142,38 @@ def estimates(rows: DataFrame, folder: str) -> DataFrame:
     return found
 
 
+def _judged(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """Each row of ``docs`` as ``row``, a structure of its columns ``keep``, so that
+    no name in it can clash, with the counts and verdicts of :func:`judge`."""
+    folder = new_folder(docs.sparkSession, "quality-rules")
+    own = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
+    vector = F.array(*[F.expr(f"CAST({s} AS double)") for s in STATISTICS])
+    failed = F.expr("q_words < 20 OR 100 * q_repeat_words > 30 * q_words")
+    measured = measure(docs.select(own, "text", "lang", "source")).drop("text").withColumn("q_vector", vector).withColumn("q_failed", failed)
+    rows = written(measured, f"{folder}/rows")
+    groups = estimates(rows.where("NOT q_failed").select("lang", "source", "q_vector"), folder)
+    kept = ~F.col("q_failed") & F.coalesce(_distance("centre", "factor") <= LIMIT, F.lit(True))
+    return _near(rows, groups).withColumn("q_kept", kept).drop("lang", "source", "g_lang", "g_source", "centre", "factor", "q_vector")
+
+
 def judge(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``docs``, or only its columns ``keep``, with the counts of :func:`measure`, ``q_failed`` for a text of
     fewer than 20 words or with more than 30 % of them in repeated runs, and
     ``q_kept``, false for those and for outliers.
 
     A missing ``lang`` or ``source`` is a group like any other. A group of one
-    or of equal documents has no outliers. Existing columns of these names are
+    or of equal documents has no outliers. Existing columns of the same names are
     replaced; empty and null texts fail.
     """
-    folder = new_folder(docs.sparkSession, "quality-rules")
-    docs = docs.drop(*[c for c in docs.columns if c.startswith("q_")])
-    vector = F.array(*[F.expr(f"CAST({s} AS double)") for s in STATISTICS])
-    failed = F.expr("q_words < 20 OR 100 * q_repeat_words > 30 * q_words")
-    carried = dict.fromkeys([*(docs.columns if keep is None else keep), "lang", "source"])
-    measured = measure(docs).withColumn("q_vector", vector).withColumn("q_failed", failed)
-    rows = written(measured.select(*[f"`{c}`" for c in measured.columns if c in carried or c.startswith("q_")]), f"{folder}/rows")
-    groups = estimates(rows.where("NOT q_failed").select("lang", "source", "q_vector"), folder)
-    kept = ~F.col("q_failed") & F.coalesce(_distance("centre", "factor") <= LIMIT, F.lit(True))
-    return _near(rows, groups).withColumn("q_kept", kept).drop("g_lang", "g_source", "centre", "factor", "q_vector")
+    found = _judged(docs, docs.columns if keep is None else keep)
+    new = [c for c in found.columns if c != "row"]
+    own = [F.col("row").getField(c).alias(c) for c in (docs.columns if keep is None else keep) if c not in new]
+    return found.select(*own, *new)
+
+
+def passing(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with just their own columns."""
+    return _judged(docs, docs.columns).where("q_kept").select("row.*")
 
 
 def quality_rules_at(spark: SparkSession, base: str) -> DataFrame:

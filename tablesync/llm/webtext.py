@@ -1,7 +1,7 @@
 """Extracts the main text of web pages and removes what a site repeats.
 
 A page is parsed once into blocks of text. Elements that are never part of an
-article (menus, forms, adverts, ...) are left out by their name, role or class,
+article (menus, forms, adverts, ...) are left out by their tag, role or class,
 and where a page marks its article, only that counts. What remains may still
 hold parts of the site's template: every container's subtree is hashed, Spark
 counts on how many different pages of a host each hash occurs, and subtrees that
@@ -35,10 +35,12 @@ BLOCKS = set(
 CONTAINERS = set("center details div dl figure ol section table ul".split())
 LEFT_OUT = set("aside button footer form head iframe nav noscript object script select style svg template textarea title".split())
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-#: Words in a class or id that mark what isn't the article.
+#: Classes and ids of what isn't the article, as whole names.
 MARKS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related respond share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement adverts ad-banner ad-container ad-slot adsbygoogle alert banner breadcrumb breadcrumbs comment comments comment-list "
+    "comments-area consent cookie cookies cookie-banner cookie-consent cookie-notice disqus disqus_thread footer gdpr header main-menu main-nav menu "
+    "modal nav navbar navigation newsletter newsletter-signup notice page-footer page-header pagination popup promo related related-articles "
+    "related-posts respond share share-buttons sharing sidebar site-footer site-header site-nav social social-share sponsor sponsored subscribe".split()
 )
 
 
@@ -47,29 +49,36 @@ class PageParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[list] = []  # tag, left out, rank, container number or -1, hash of the subtree so far
-        self.blocks: list[tuple[int, str, tuple[int, ...]]] = []
+        # Tag, left out, rank, container number or -1, hash of the subtree so far, marked elements up to this one, marked itself.
+        self.open: list[list] = []
+        self.blocks: list[tuple[int, int, str, tuple[int, ...]]] = []
         self.hashes: list[int] = []
         self.text: list[str] = []
+        self.outer: list[list[str]] = []  # the text around each open inline element that is marked
 
     def _break(self) -> None:
-        """Ends the current block."""
+        """Ends the current block, which belongs to the innermost element that isn't left out."""
         text = " ".join("".join(self.text).split())
         self.text.clear()
-        if text and self.open and not self.open[-1][1] or text and not self.open:
-            self._note(text)
-            self.blocks.append((self.open[-1][2] if self.open else 0, text, tuple(e[3] for e in self.open if e[3] >= 0)))
-
-    def _note(self, what: str) -> None:
-        if self.open:
-            self.open[-1][4] = xxhash.xxh3_64_intdigest(what, self.open[-1][4])
+        if text:
+            around = [e for e in self.open if not e[1]]
+            if around:
+                around[-1][4] = xxhash.xxh3_64_intdigest(text, around[-1][4])
+            rank, marks = (around[-1][2], around[-1][5]) if around else (0, 0)
+            self.blocks.append((rank, marks, text, tuple(e[3] for e in around if e[3] >= 0)))
 
     def _close(self, depth: int) -> None:
         while len(self.open) > depth:
-            tag, _, _, number, value = self.open.pop()
+            aside = self.open[-1][6] and self.open[-1][0] not in BLOCKS
+            if aside or self.open[-1][0] in BLOCKS:
+                self._break()
+            if aside:
+                self.text = self.outer.pop()
+            tag, out, _, number, value, _, marked = self.open.pop()
             if number >= 0:
                 self.hashes[number] = value - 2**63
-            self._note(f"{tag}{value}")
+            if self.open and not out and not marked:  # an advert in it doesn't change what surrounds it
+                self.open[-1][4] = xxhash.xxh3_64_intdigest(f"{tag}{value}", self.open[-1][4])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -85,24 +94,22 @@ class PageParser(HTMLParser):
         if tag in VOID:
             return
         values = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role")}
-        words = set(f"{values.get('class', '')} {values.get('id', '')}".replace("-", " ").replace("_", " ").split()) if values else set()
-        _, out, rank, *_ = self.open[-1] if self.open else ("", False, 0)
-        out = (
-            out or tag in LEFT_OUT or values.get("role") in ROLES or any(k == "hidden" for k, _ in attrs)
-            or (tag not in ("html", "body", "article", "main") and not words.isdisjoint(MARKS)) or (tag == "header" and rank < 3)
-        )
+        _, out, rank, _, _, marks, _ = self.open[-1] if self.open else ("", False, 0, -1, 0, 0, False)
+        out = out or tag in LEFT_OUT or values.get("role") in ROLES or any(k == "hidden" for k, _ in attrs) or (tag == "header" and rank < 3)
+        marked = bool(values) and not MARKS.isdisjoint(f"{values.get('class', '')} {values.get('id', '')}".split())
         rank = max(rank, 3 if tag == "article" else 2 if tag == "main" or values.get("role") == "main" else 0)
         number = -1
         if tag in CONTAINERS and not out:
             number = len(self.hashes)
             self.hashes.append(0)
-        self.open.append([tag, out, rank, number, 0])
+        if marked and tag not in BLOCKS:  # the text around it goes on behind it
+            self.outer.append(self.text)
+            self.text = []
+        self.open.append([tag, out, rank, number, 0, marks + marked, marked])
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
-                if tag in BLOCKS or self.open[depth][1]:
-                    self._break()
                 self._close(depth)
                 return
             if tag not in BLOCKS and self.open[depth][0] in BLOCKS:
@@ -114,13 +121,24 @@ class PageParser(HTMLParser):
 
     def page(self, html: str) -> list[dict]:
         """The blocks of the article, or of all the page where none is marked,
-        with the subtrees around each that hold at most half of the text."""
+        with the subtrees around each that hold at most half of the text.
+
+        Marked elements are left out, but not one that holds the article: where less
+        than a tenth of the text lies outside of them, their outermost layer counts
+        as part of the page, and so on.
+        """
         self.feed(html)
         self.close()
         self._break()
         self._close(0)
-        best = max((rank for rank, *_ in self.blocks), default=0)
-        blocks = [(text, [self.hashes[n] for n in around]) for rank, text, around in self.blocks if rank == best]
+        total, layers, layer = sum(len(text) for _, _, text, _ in self.blocks), Counter(), 0
+        for _, marks, text, _ in self.blocks:
+            layers[marks] += len(text)
+        while 10 * sum(n for marks, n in layers.items() if marks <= layer) < total:
+            layer += 1
+        found = [b for b in self.blocks if b[1] <= layer]
+        best = max((rank for rank, *_ in found), default=0)
+        blocks = [(text, [self.hashes[n] for n in around]) for rank, _, text, around in found if rank == best]
         total, held = sum(len(text) for text, _ in blocks), Counter()
         for text, inside in blocks:
             for part in set(inside):
