@@ -191,6 +191,13 @@ def one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
     return stays.select("row.*")
 
 
+def _possible(percent: int) -> str:
+    """SQL that is false where sizes and bits of ``x`` and ``y`` rule a link out."""
+    differ = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(LONGS))
+    most = f"(x.size + y.size) * {100 - percent}"
+    return f"abs(x.size - y.size) * {100 + percent} <= {most} AND ({differ}) * {100 + percent} <= {most}"
+
+
 def _across(members: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
     """The pairs ``a, b`` of different groups, ``label_a`` and ``label_b``, that
     share a bucket and may be linked.
@@ -204,14 +211,11 @@ def _across(members: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int
         F.max_by("label", "count").alias("main"), F.count("*").alias("groups"), (F.sum("count") - F.max("count")).alias("outside")
     ).where("groups > 1").select("key", "main", (F.col("outside") > CROWD).alias("crowded"))
     mixed = written(members.join(several, "key").join(nodes.select("id", "size", "bits"), "id"), f"{folder}/mixed")
-    differ = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(LONGS))
     few = mixed.where("NOT crowded")
     tried = few.where("label != main").alias("x").join(few.alias("y"), F.expr(
-        f"""x.key = y.key AND x.label != y.label AND (y.label = y.main OR x.id < y.id)
-        AND abs(x.size - y.size) * {100 + percent} <= (x.size + y.size) * {100 - percent}
-        AND ({differ}) * {100 + percent} <= (x.size + y.size) * {100 - percent}"""
+        f"x.key = y.key AND x.label != y.label AND (y.label = y.main OR x.id < y.id) AND {_possible(percent)}"
     )).selectExpr("y.id AS a", "x.id AS b", "y.label AS label_a", "x.label AS label_b")
-    crowd = mixed.where("crowded").select("id", "label", "size").distinct()
+    crowd = mixed.where("crowded").select("id", "label", "size", "bits").distinct()
     return written(tried.union(_by_rare_shingles(crowd, texts, percent, folder)).distinct(), f"{folder}/across")
 
 
@@ -228,23 +232,23 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Pairs of different groups among ``crowd`` (``id, label, size``) that share one
-    of their rarest shingles.
+    """Pairs of different groups among ``crowd`` (``id, label, size, bits``) that share
+    one of their rarest shingles, unless their sizes and bits rule a link out.
 
     Two sets that are linked differ in so few shingles that of either's rarest ones,
     one more than may differ, one is among the other's too. What many unlike texts
     share, such as a site's template, is not rare and brings no pairs.
     """
     have = crowd.join(texts.select(_identity().alias("id"), "text").dropDuplicates(["id"]), "id").select("id", "label", "size", "text")
-    shingles = written(have.mapInArrow(_shingles, crowd.schema.add("shingle", "long")), f"{folder}/crowd")
+    shingles = written(have.mapInArrow(_shingles, "id struct<missing: boolean, doc_id: long, text_key: long>, label struct<missing: boolean, doc_id: long, text_key: long>, size long, shingle long"), f"{folder}/crowd")
     often = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     rarest = Window.partitionBy("id").orderBy(F.coalesce("n", F.lit(1)), "shingle")
     prefix = shingles.join(often, "shingle", "left").withColumn("rank", F.row_number().over(rarest)).where(
         F.expr(f"rank <= size - ceil(size * {percent} / 100) + 1 AND n > 1")
     )
-    prefix = written(prefix.select("id", "label", "size", "shingle"), f"{folder}/rarest")
+    prefix = written(prefix.select("id", "label", "size", "shingle").join(crowd.select("id", "bits"), "id"), f"{folder}/rarest")
     return prefix.alias("x").join(prefix.alias("y"), F.expr(
-        f"x.shingle = y.shingle AND x.label != y.label AND x.id < y.id AND abs(x.size - y.size) * {100 + percent} <= (x.size + y.size) * {100 - percent}"
+        f"x.shingle = y.shingle AND x.label != y.label AND x.id < y.id AND {_possible(percent)}"
     )).selectExpr("y.id AS a", "x.id AS b", "y.label AS label_a", "x.label AS label_b")
 
 
