@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # JSON with a repeated key is valid; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablesync.operators.cursors import drain_bounded_batches
 from tablesync.operators import incremental
 from tablesync.operators.publish import keep, published
-from tablesync.plans import code, payments, runs
+from tablesync.plans import code, crm, desk, events, payments, runs
 from tablesync.streaming import jobs
 from tablesync.streaming.state import ChangeLog
 
@@ -200,3 +200,29 @@ def test_issue_runs_take_rows_that_land_late(spark, scratch):
         report = runs.daily_issue_runs(spark, scratch)
     utc = lambda t: t and t.astimezone(dt.timezone.utc).replace(tzinfo=None)
     assert {(r.repo, r.run_date): (r.taken, r.skipped, utc(r.next_cursor)) for r in report.collect()} == _expected_runs(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_runs_equal_a_full_build(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    text = lambda df: df.selectExpr(*[f"to_json(struct(`{c}`)) AS `{c}`" for c in df.columns])  # maps can't be compared
+    for run, job in ((runs.product_events, events.current_events_at), (runs.charges, payments.current_charges_at), (runs.payment_customers, payments.current_customers_at),
+                     (runs.crm_objects, crm.current_objects_at), (runs.tickets, desk.current_tickets_at)):
+        got, want = text(run(spark, base)), text(job(spark, base))
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), run.__name__
+
+
+def test_log_of_empty_batches_can_be_compacted(spark, scratch):
+    rows = spark.createDataFrame([("a", 1)], "id string, at int")
+    log = ChangeLog(spark, scratch, ["id"], ["at"])
+    log.append(rows.limit(0), 0)
+    log.compact()
+    assert log.read().isEmpty()
+    log.append(rows, 1)
+    assert [tuple(r) for r in log.read().collect()] == [("a", 1)]
+
+
+def test_events_with_a_repeated_key_are_valid(spark):
+    line = '{"event": "made up", "properties": {"$insert_id": "k", "plan": "a", "plan": "b"}}'
+    found = events.current_events(spark.createDataFrame([(1, line, None)], "line_id long, line string, chunk_from date"))
+    assert [r.insert_id for r in found.collect()] == ["k"]
