@@ -101,3 +101,33 @@ def sync_new_rows(
     publish(spark.createDataFrame(places, "bucket int, buckets long, folder string"), root, f"{name}_buckets")
     publish(files, root, f"{name}_files")
     return current(spark, root, name)
+
+
+def parsed_rows(
+    spark: SparkSession, base: str, tables: Sequence[str], root: str, name: str, parse: Callable[..., DataFrame], full_refresh: bool = False,
+) -> tuple[DataFrame, bool]:
+    """All rows of the first landed table as ``parse`` makes them, and whether this run added any.
+
+    ``parse`` gets the landed ``tables`` and works row by row on the first; the others
+    are looked up. Each landed file is parsed once and its rows are kept under
+    ``<name>_parts``. Other tables that changed, known files that changed or went, and
+    ``full_refresh`` have everything parsed again.
+    """
+    listed = [landed_files(spark, landing.table_path(base, t)).withColumn("place", F.lit(i)) for i, t in enumerate(tables)]
+    files = reduce(DataFrame.unionByName, listed).checkpoint()
+    known = published(spark, root, f"{name}_parsed_files") if newest_entry(spark, root, f"{name}_parsed_files") else None
+    rows, folders = landing.read(spark, base, tables[0]), []
+    if known is not None and not full_refresh:
+        new = files.join(known, files.columns, "left_anti").checkpoint()
+        if new.where("place > 0").isEmpty() and known.join(files, files.columns, "left_anti").isEmpty():
+            folders = [r["folder"] for r in published(spark, root, f"{name}_parts").collect()]  # one for each run
+            fresh = [r["file"] for r in new.collect()]
+            if not fresh:
+                return spark.read.option("mergeSchema", "true").parquet(*folders), False
+            rows = landing.spread(spark.read.schema(rows.schema).parquet(*fresh))
+    folder = f"{root}/{folder_name(name)}-parsed/{uuid.uuid4().hex}"
+    parse(rows, *[landing.read(spark, base, t) for t in tables[1:]]).write.parquet(folder)
+    folders.append(folder)
+    publish(spark.createDataFrame([(f,) for f in folders], "folder string"), root, f"{name}_parts")
+    publish(files, root, f"{name}_parsed_files")
+    return spark.read.option("mergeSchema", "true").parquet(*folders), True

@@ -41,12 +41,19 @@ def publish(df: DataFrame, root: str, name: str, run_id: str | None = None) -> t
     path = os.path.join(root, folder_name(name), f"run={run_id}")
     df.write.mode("errorifexists").parquet(path)
     n = spark.read.parquet(path).count()
-    entry = spark.createDataFrame(
-        [(name, path, run_id, n, dt.datetime.now(dt.timezone.utc))],
+    register(spark, root, [(name, path, run_id, n)])
+    return path, n
+
+
+def register(spark: SparkSession, root: str, tables: list[tuple[str, str, str, int]]) -> None:
+    """Make written tables, each a ``name, path, run_id, row_count``, the newest versions
+    of their names, all at once. Of tables with one name the last counts."""
+    now = dt.datetime.now(dt.timezone.utc)
+    entries = spark.createDataFrame(
+        [(*table, now + dt.timedelta(microseconds=i)) for i, table in enumerate(tables)],
         "table_name string, path string, run_id string, row_count bigint, published_at timestamp")
     # One folder per entry, so concurrent publications never share a write.
-    entry.coalesce(1).write.mode("errorifexists").parquet(os.path.join(root, REGISTER, f"entry={uuid.uuid4().hex}"))
-    return path, n
+    entries.coalesce(1).write.mode("errorifexists").parquet(os.path.join(root, REGISTER, f"entry={uuid.uuid4().hex}"))
 
 
 def newest_entry(spark: SparkSession, root: str, name: str) -> Row | None:

@@ -43,8 +43,8 @@ def snapshot(places: DataFrame) -> DataFrame:
         F.col("primaryType").alias("primary_type"), F.col("businessStatus").alias("business_status"))
 
 
-def flatten(current: DataFrame) -> DataFrame:
-    """One wide row of scalar columns per current place."""
+def flatten(current: DataFrame, *more: str) -> DataFrame:
+    """One wide row of scalar columns per current place, and the columns ``more`` as landed."""
     c = F.col
     return current.select(
         c("id").alias("place_id"), c("displayName.text").alias("name"), c("displayName.languageCode").alias("name_language"),
@@ -70,7 +70,7 @@ def flatten(current: DataFrame) -> DataFrame:
         c("paymentOptions.acceptsDebitCards").alias("accepts_debit_cards"),
         c("paymentOptions.acceptsCashOnly").alias("accepts_cash_only"), c("paymentOptions.acceptsNfc").alias("accepts_nfc"),
         c("plusCode.globalCode").alias("plus_global_code"), c("plusCode.compoundCode").alias("plus_compound_code"),
-        "fetched_at",
+        "fetched_at", *more,
     )
 
 
