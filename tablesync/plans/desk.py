@@ -9,7 +9,7 @@ next export offsets in epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions import coerce as C
@@ -91,6 +91,29 @@ def ticket_history(desk: DataFrame) -> DataFrame:
     return hist.select("id", "valid_from", "valid_to", "is_current", *tracked)
 
 
+def backlog(history: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per day and group, the tickets that are unsolved at the end of the day, how many
+    of them are urgent and how old they are on average.
+
+    Tickets aren't repeated for each day that they wait: every interval adds itself on its
+    first day and takes itself off on the day it ends, and running sums do the rest.
+    """
+    last = history.agg(F.to_date(F.max("valid_from")).alias("last"))  # one row
+    waiting = history.where("coalesce(status NOT IN ('solved', 'closed', 'deleted'), true)").join(tickets.select("id", "created_at"), "id", "left")
+    sums = {"tickets": "1L", "urgent": "if(priority = 'urgent', 1L, 0L)", "dated": "if(created_at IS NULL, 0L, 1L)",
+            "born": "cast(coalesce(unix_micros(created_at), 0) AS decimal(30, 0))"}  # whole microseconds, so sums are exact
+    edges = waiting.select("group_id", *[F.expr(sql).alias(n) for n, sql in sums.items()], F.expr(
+        "inline(filter(array(struct(to_date(valid_from) AS day, 1 AS sign), struct(to_date(valid_to) AS day, -1 AS sign)), e -> e.day IS NOT NULL))"))
+    steps = edges.groupBy("group_id", "day").agg(*[F.sum(F.col(n) * F.col("sign")).alias(n) for n in sums])
+    by_day = Window.partitionBy("group_id").orderBy("day")
+    steps = steps.select("group_id", "day", F.lead("day").over(by_day).alias("next"), *[F.sum(n).over(by_day).alias(n) for n in sums])
+    # Between two steps nothing changes but the age.
+    until = steps.where("tickets > 0").crossJoin(F.broadcast(last)).withColumn("until", F.expr("coalesce(date_sub(next, 1), last)"))
+    days = until.withColumn("day", F.explode(F.expr("sequence(day, until)")))
+    age = "(unix_micros(cast(date_add(day, 1) AS timestamp)) - born / nullif(dated, 0)) / 86400e6"
+    return days.select("day", "group_id", F.col("tickets").cast("long"), F.col("urgent").cast("long"), F.expr(f"cast({age} AS double)").alias("mean_age_days"))
+
+
 def audit_children(desk: DataFrame, kind: str) -> DataFrame:
     """One row per child event of ``kind`` in each ticket audit, with the
     parent's id, ticket id, epoch ``timestamp`` and ``created_at``."""
@@ -247,3 +270,8 @@ def directory_at(spark, base: str) -> DataFrame:
 
 def help_center_at(spark, base: str) -> DataFrame:
     return help_center(landing.read(spark, base, "list_pages"))
+
+
+def backlog_at(spark, base: str) -> DataFrame:
+    d = _desk(spark, base)
+    return backlog(ticket_history(d), current_tickets(d))

@@ -10,7 +10,9 @@ from the places table itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions import geo, scoring
@@ -259,6 +261,27 @@ def nearby(centres: DataFrame, current: DataFrame, radius_m: float = 1000.0, k:
     return ranked.select("request_id", "position", "place_id", "distance_m")
 
 
+def open_at(at: str) -> Column:
+    """Whether a place is open at the UTC time ``at``, by its regular opening periods and
+    its own clock. Periods may run over the end of the week; one without close never ends."""
+    minute = lambda t: f"(p.{t}.day * 1440 + p.{t}.hour * 60 + coalesce(p.{t}.minute, 0))"
+    local = f"(timestamp_seconds(unix_seconds(to_timestamp('{at}')) + utcOffsetMinutes * 60L))"
+    now = f"((dayofweek({local}) - 1) * 1440 + hour({local}) * 60 + minute({local}))"
+    # Minutes since opening are less than the period's length; one that closes as it opens lasts a week.
+    covers = f"pmod({now} - {minute('open')}, 10080) <= pmod({minute('close')} - {minute('open')} - 1, 10080)"
+    return F.expr(f"coalesce(utcOffsetMinutes IS NOT NULL AND exists(regularOpeningHours.periods, p -> p.open IS NOT NULL AND (p.close IS NULL OR {covers})), false)")
+
+
+def find_open(centres: DataFrame, current: DataFrame, at: str, types: Sequence[str], min_rating: float = 0.0, radius_m: float = 1000.0, k: int = 10) -> DataFrame:
+    """Per centre (``lookup_id, c_lat, c_lon``) the ``k`` best-rated places of one of
+    ``types`` within ``radius_m`` that are open at ``at``."""
+    fit = _located(current).where(F.arrays_overlap("types", F.array(*map(F.lit, types))) & (F.col("rating") >= min_rating) & open_at(at))
+    points = fit.select(F.col("id").alias("place_id"), "rating", "userRatingCount", F.col("location.latitude").alias("p_lat"), F.col("location.longitude").alias("p_lon"))
+    best = Window.partitionBy("lookup_id").orderBy(F.desc("rating"), F.desc_nulls_last("userRatingCount"), "place_id")
+    ranked = geo.within_distance(centres, points, radius_m).withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    return ranked.select("lookup_id", "position", "place_id", "rating", "distance_m")
+
+
 def lodging_museum_matrix(current: DataFrame, origin_type: str = "lodging", destination_type: str = "museum") -> DataFrame:
     """Great-circle distances from each origin place to each destination place
     of the same search, indexed from 0 by place id.
