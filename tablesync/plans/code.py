@@ -242,6 +242,18 @@ def pull_reviews(code: DataFrame, pages: DataFrame, pull_number: int | None = No
         "owner", "repo", "pull_id", F.col("number").alias("pull_number"), F.col("review_id").alias("id"), "user_login", "state", "body", "submitted_at")
 
 
+def review_turnaround(pulls: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How long pull requests wait for a first review by someone else than their author,
+    per repository and month in which they were created."""
+    pulls = pulls.where("is_pull_request AND created_at IS NOT NULL").select("owner", "repo", F.col("id").alias("pull_id"), "user_login", "created_at")
+    given = reviews.where("user_login IS NOT NULL").select("pull_id", F.col("user_login").alias("reviewer"), "submitted_at")
+    first = pulls.join(given, "pull_id").where("NOT reviewer <=> user_login AND submitted_at >= created_at").groupBy("pull_id").agg(F.min("submitted_at").alias("first"))
+    waits = pulls.join(first, "pull_id", "left").withColumn("hours", F.expr("(unix_micros(first) - unix_micros(created_at)) / 3600e6"))
+    return waits.groupBy("owner", "repo", F.trunc("created_at", "month").alias("month")).agg(
+        F.count("*").alias("pulls"), F.count("first").alias("reviewed"), F.percentile("hours", F.lit(0.5)).alias("median_hours"),
+        F.percentile("hours", F.lit(0.9)).alias("p90_hours"))
+
+
 SNAPSHOT_ENDPOINTS = ("repositories", "branches", "collaborators", "assignees", "organizations", "users", "teams")
 
 
@@ -289,3 +301,7 @@ def pull_reviews_at(spark, base: str) -> DataFrame:
 
 def repository_snapshots_at(spark, base: str) -> DataFrame:
     return repository_snapshots(landing.read(spark, base, "list_pages"))
+
+
+def review_turnaround_at(spark, base: str) -> DataFrame:
+    return review_turnaround(current_issues_at(spark, base), pull_reviews_at(spark, base))

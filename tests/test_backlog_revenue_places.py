@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from tablesync.plans import billing, desk, geocodes, places
+from tablesync.plans import billing, code, desk, geocodes, places
 from tablesync.sources import landing
 
 
@@ -105,3 +105,16 @@ def test_opening_times(spark):
     for offset, opens, closes, want in cases:
         df = spark.sql(f"SELECT CAST({offset} AS int) AS utcOffsetMinutes, named_struct('periods', array(named_struct('open', {opens}, 'close', {closes}))) AS regularOpeningHours")
         assert df.select(places.open_at("2025-03-04 18:30:00")).first()[0] is want, (offset, opens, closes)
+
+
+def test_review_turnaround(spark):
+    """Reviews made up for the test: by the author, by nobody, too early, twice."""
+    at = lambda hours: dt.datetime(2025, 1, 31) + dt.timedelta(hours=hours)
+    pulls = spark.createDataFrame(
+        [("o", "r", i, user, at(0), True) for i, user in enumerate(["ann", "ann", None, "bob"])] + [("o", "r", 9, "x", at(0), False), ("o", "r", 8, "x", at(24), True), ("o", "r", 7, "x", None, True)],
+        "owner string, repo string, id long, user_login string, created_at timestamp, is_pull_request boolean")
+    reviews = spark.createDataFrame(
+        [(0, "ann", at(1)), (0, "bob", at(4)), (0, "cat", at(3)), (1, None, at(1)), (1, "bob", None), (1, "bob", at(-1)), (2, "bob", at(5)), (2, "bob", at(5)), (3, "ann", at(10)), (9, "a", at(1))],
+        "pull_id long, user_login string, submitted_at timestamp")
+    got = {str(r.month): tuple(r)[3:] for r in code.review_turnaround(pulls, reviews).collect()}
+    assert got == {"2025-01-01": (4, 3, 5.0, pytest.approx(9.0)), "2025-02-01": (1, 0, None, None)}
